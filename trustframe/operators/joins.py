@@ -1,0 +1,45 @@
+"""Joining a per-key table back onto a large, possibly skewed table.
+
+Several jobs compute something per key (group sizes, repeated values, parent
+existence) and need it on every row. A plain shuffle join sends all rows of a hot key
+to one task. Here the per-key side is first counted: when its row count is within
+``max_broadcast_rows`` it is broadcast (a proven size bound, no shuffle of the big
+side); otherwise the big side gets a deterministic salt in [0, salts) and the per-key
+side is replicated once per salt, so a hot key is spread over ``salts`` tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_SALTS = 32
+SALT = "__salt"
+
+
+def join_per_key(
+    big: DataFrame,
+    per_key: DataFrame,
+    on: list[str],
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Join ``per_key`` (at most one row per key of ``on``) onto ``big``.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. NULL keys never match,
+    as in any equi-join; use a null-safe key column when NULL must match NULL.
+    """
+    n = per_key.count()
+    if n <= max_broadcast_rows:
+        return big.join(F.broadcast(per_key), on=on, how=how)
+    salted_big = big.withColumn(SALT, F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
+    replicated = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(replicated, on=on + [SALT], how=how).drop(SALT)
+
+
+def null_safe_key(c, dtype_name: str = "string"):
+    """A key column where NULL is a value: a struct of (is_null, value) groups and joins
+    NULL with NULL while staying distinct from every real value."""
+    return F.struct(c.isNull().alias("n"), F.coalesce(c.cast(dtype_name), F.lit("")).alias("v"))
