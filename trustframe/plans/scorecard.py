@@ -179,3 +179,20 @@ def table_scorecard(
         (F.col("table") == name) & (F.col("run_date") == F.lit(run_ts.date()))
     )
     return written.select(*card.columns)
+
+
+# Reference SQL (DuckDB) for freshness_scores with as_of 2025-02-01: latest parsable
+# dd/MM/yyyy change date per catalog table, days to as_of, and the decayed score.
+FRESHNESS_SCORES_SQL = """
+WITH p AS (
+  SELECT table_name, max(try_strptime(last_modified_date, '%d/%m/%Y'))::DATE AS last_modified
+  FROM column_catalog GROUP BY table_name
+), d AS (
+  SELECT table_name, last_modified, date_diff('day', last_modified, DATE '2025-02-01')::INT AS days FROM p
+)
+SELECT table_name, last_modified, days AS days_since_modified,
+       CASE WHEN days IS NULL THEN NULL
+            WHEN 100.0 * (1 - 0.0027 * days) < 0 THEN 0.0
+            ELSE 100.0 * (1 - 0.0027 * days) END AS freshness_score
+FROM d
+"""

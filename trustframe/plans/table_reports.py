@@ -353,3 +353,86 @@ __all__ = [
     "territory_quality",
     "hot_key_integrity",
 ]
+
+
+# Reference SQL (DuckDB) for data_freshness with as_of 2025-02-01.
+DATA_FRESHNESS_SQL = """
+SELECT 'FACT_RESELLER_SALES' AS table_name, 'ORDERDATE' AS column_name, max(orderdate) AS latest_event,
+       date_diff('day', max(orderdate)::DATE, DATE '2025-02-01')::INT AS days_since_latest
+FROM fact_reseller_sales
+UNION ALL
+SELECT 'DIM_CUSTOMER', 'LASTMODIFIEDDATE', max(lastmodifieddate),
+       date_diff('day', max(lastmodifieddate)::DATE, DATE '2025-02-01')::INT
+FROM dim_customer
+"""
+
+# Reference SQL (DuckDB) for ingestion_delay: hours from order to load.
+INGESTION_DELAY_SQL = """
+WITH d AS (
+  SELECT (epoch_us(loaded_at) - epoch_us(orderdate)) / 3600000000.0 AS h
+  FROM fact_reseller_sales WHERE loaded_at IS NOT NULL AND orderdate IS NOT NULL
+)
+SELECT count(*)::BIGINT AS measured_rows, avg(h) AS mean_delay_hours, max(h) AS max_delay_hours,
+       count(*) FILTER (WHERE h > 168)::BIGINT AS late_rows,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE h > 168) / count(*) END AS late_pct
+FROM d
+"""
+
+# Reference SQL (DuckDB) for data_staleness with as_of 2025-06-01.
+DATA_STALENESS_SQL = """
+SELECT max(loaded_at) AS latest_load,
+       date_diff('day', max(loaded_at)::DATE, DATE '2025-06-01')::INT AS days_since_load,
+       count(*) FILTER (WHERE loaded_at::DATE BETWEEN DATE '2025-05-26' AND DATE '2025-06-01')::BIGINT
+         AS loads_last_7_days
+FROM fact_reseller_sales
+"""
+
+# Reference SQL (DuckDB) for custom_condition_count over the four business conditions.
+CUSTOM_CONDITION_COUNT_SQL = """
+SELECT 'kids_consistent' AS condition_name, 'DIM_CUSTOMER' AS table_name, count(*)::BIGINT AS total_rows,
+       count(*) FILTER (WHERE numberchildrenathome <= totalchildren)::BIGINT AS passed,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE numberchildrenathome <= totalchildren) / count(*) END
+         AS passed_pct
+FROM dim_customer
+UNION ALL
+SELECT 'adult', 'DIM_CUSTOMER', count(*),
+       count(*) FILTER (WHERE birthdate <= DATE '2006-12-31' AND birthdate >= DATE '1910-01-01'),
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE birthdate <= DATE '2006-12-31'
+         AND birthdate >= DATE '1910-01-01') / count(*) END
+FROM dim_customer
+UNION ALL
+SELECT 'amount_consistent', 'FACT_RESELLER_SALES', count(*),
+       count(*) FILTER (WHERE salesamount <= extendedamount),
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE salesamount <= extendedamount) / count(*) END
+FROM fact_reseller_sales
+UNION ALL
+SELECT 'shipped_after_order', 'FACT_RESELLER_SALES', count(*),
+       count(*) FILTER (WHERE shipdate >= orderdate),
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE shipdate >= orderdate) / count(*) END
+FROM fact_reseller_sales
+"""
+
+# Reference SQL (DuckDB) for duplicate_entity_rows: rows of repeated (order, line) entities.
+DUPLICATE_ENTITY_ROWS_SQL = """
+SELECT * FROM (
+  SELECT *, count(*) OVER (PARTITION BY salesordernumber, salesorderlinenumber) AS group_size
+  FROM fact_reseller_sales
+) WHERE group_size > 1
+"""
+
+# Reference SQL (DuckDB) for hot_key_integrity: per-product volume, parent existence,
+# repeated order lines and distinct orders.
+HOT_KEY_INTEGRITY_SQL = """
+WITH f AS (
+  SELECT productkey, salesordernumber,
+         count(*) OVER (PARTITION BY salesordernumber, salesorderlinenumber) AS g
+  FROM fact_reseller_sales
+), p AS (SELECT DISTINCT productkey AS pk FROM dim_product WHERE productkey IS NOT NULL)
+SELECT f.productkey, count(*)::BIGINT AS rows,
+       100.0 * count(*) / (SELECT count(*) FROM fact_reseller_sales) AS share_pct,
+       bool_or(p.pk IS NOT NULL) AS known,
+       count(*) FILTER (WHERE g > 1)::BIGINT AS repeated_line_rows,
+       count(DISTINCT salesordernumber)::BIGINT AS distinct_orders
+FROM f LEFT JOIN p ON p.pk = f.productkey
+GROUP BY f.productkey
+"""
