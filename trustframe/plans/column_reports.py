@@ -1,10 +1,11 @@
 """Per-column quality reports over every warehouse table.
 
-Every report handles all tables in one plan: per-table single-pass aggregates are
-unioned, and value-level work (duplicates, exact quantiles) shares one shuffle across
-tables. Metrics needing statistics first (sigma bands, box-plot fences) bring only the
-statistics (a few numbers per column) to the driver and apply them as literals in a
-second aggregation, so Catalyst folds them into generated code.
+Every report handles all tables in one plan. Numeric columns are unpivoted into
+(table, column, value) rows so one small set of aggregate expressions, grouped by column
+and partially aggregated, serves any number of columns; value-level work (duplicates,
+exact quantiles) shares one shuffle across tables. Metrics needing statistics first
+(sigma bands, box-plot fences) join the per-column statistics back by broadcast: one row
+per numeric column, a size bounded by the schema.
 """
 
 from __future__ import annotations
