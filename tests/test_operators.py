@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from trustframe.operators import integrity
 from trustframe.operators.flags import flag_repeated, with_group_size
-from trustframe.operators.joins import join_per_key
 from trustframe.operators.quantiles import exact_quantiles, quantile_field
 from trustframe.operators.table_metrics import entity_counts, row_profile
 from trustframe.operators.value_counts import distinct_and_duplicates
@@ -87,12 +86,17 @@ def test_integrity_counts_rows_not_names(spark):
     assert [(o.orphan_key, o.rows) for o in orphans] == [(9, 1)]
 
 
-def test_salted_join_equals_broadcast_join(spark):
-    big = spark.createDataFrame([(i % 3 if i % 5 else 0, i) for i in range(300)], "k int, v int")
-    per_key = spark.createDataFrame([(0, "zero"), (1, "one")], "k int, name string")
-    a = join_per_key(big, per_key, ["k"], "left").orderBy("v").collect()
-    b = join_per_key(big, per_key, ["k"], "left", max_broadcast_rows=0, salts=4).orderBy("v").collect()
-    assert [tuple(r) for r in a] == [tuple(r) for r in b]
+def test_flags_with_one_key_on_a_third_of_the_rows(spark):
+    df = spark.createDataFrame([(0 if i % 3 == 0 else i, i) for i in range(300)], "k int, v int")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit in (broadcast, "-1"):  # with and without a broadcast
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            rows = flag_repeated(df, ["k"], "rep").collect()
+            assert sorted(r.v for r in rows) == list(range(300))
+            assert all(r.rep == (r.k == 0) for r in rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
 
 
 def test_repeated_flags_keep_every_row(spark):

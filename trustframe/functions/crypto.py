@@ -11,21 +11,24 @@ key by an identifier (see the encryption audit), never by its bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DETERMINISTIC = "Deterministic"
 RANDOMIZED = "Non-Deterministic"
 
-# Session settings that may carry keys as hex, so keys need not appear in code.
+# Session settings that may carry keys as hex, so keys need not appear in code. Spark hides
+# the values of settings whose name contains "secret" when it lists or logs them.
 KEY_CONF = {
-    DETERMINISTIC: "spark.trustframe.key.deterministic",
-    RANDOMIZED: "spark.trustframe.key.randomized",
+    DETERMINISTIC: "spark.trustframe.secret.deterministic",
+    RANDOMIZED: "spark.trustframe.secret.randomized",
 }
 KEY_ID_CONF = {
     DETERMINISTIC: "spark.trustframe.keyId.deterministic",
     RANDOMIZED: "spark.trustframe.keyId.randomized",
 }
+# Columns that carry the keys inside a query.
+KEY_COLUMNS = {DETERMINISTIC: "__deterministic_key", RANDOMIZED: "__randomized_key"}
 # Publicly known demonstration keys (bytes 0..15 and 16..31), used only when the caller
 # configures none. They protect nothing; set real keys in the session for real releases.
 DEMO_KEYS = {DETERMINISTIC: bytes(range(16)), RANDOMIZED: bytes(range(16, 32))}
@@ -59,8 +62,24 @@ def resolve_key_id(spark: SparkSession | None, kind: str, given: str | None = No
     return DEMO_KEY_IDS[kind]
 
 
-def _key(key: bytes) -> Column:
-    return F.lit(bytearray(_check_key(key)))
+def with_keys(df: DataFrame, keys: dict[str, bytes]) -> DataFrame:
+    """Add each key as a column, from a table of one row that every task gets.
+
+    A literal key would be printed with the query plan and end up in event logs; the content of
+    a table is not.
+    """
+    kinds = sorted(keys)
+    row = df.sparkSession.createDataFrame(
+        [tuple(bytearray(_check_key(keys[k])) for k in kinds)], ", ".join(f"{KEY_COLUMNS[k]} binary" for k in kinds)
+    )
+    return df.crossJoin(F.broadcast(row))
+
+
+def _key(key: bytes | str | Column) -> Column:
+    """A key as a column: given as one, by the column's name, or as bytes, which show in the plan."""
+    if isinstance(key, Column):
+        return key
+    return F.col(key) if isinstance(key, str) else F.lit(bytearray(_check_key(key)))
 
 
 def encrypt_deterministic(text: Column, key: bytes) -> Column:

@@ -57,7 +57,7 @@ def fake_name(value: Column, salt: str) -> Column:
     first2 = _pick(FAKE_FIRST_NAMES, h, 1)
     last = _pick(FAKE_LAST_NAMES, h, 9)
     full = F.concat_ws(" ", first2, last)
-    full_other = F.concat_ws(" ", first2, _pick(FAKE_LAST_NAMES, h, 17))
+    full_other = F.concat_ws(" ", first2, _pick(FAKE_LAST_NAMES, h, 9, avoid=last))
     two = F.when(full == trimmed, full_other).otherwise(full)
     return F.when(value.isNull(), F.lit(None)).when(words >= 2, two).otherwise(first)
 

@@ -3,8 +3,8 @@
 A window ``count(*) OVER (PARTITION BY key)`` puts every row of a key in one task, and
 adaptive execution does not split a skewed window. Instead the key counts are computed
 with partial aggregation (a hot key becomes one row per partition before the shuffle),
-only the keys that matter are kept, and they are joined back with a size-checked join
-(``operators.joins.join_per_key``): broadcast when provably small, salted otherwise.
+only the keys that matter are kept, and they are joined back. Spark broadcasts them if their
+measured size allows it; otherwise it splits the partitions in which a hot key lies.
 
 Keys are wrapped in a struct, so NULL key parts group and match like any other value.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustframe.functions.columns import col
-from trustframe.operators.joins import join_per_key
 
 KEY = "__key"
 
@@ -37,7 +36,7 @@ def with_group_size(df: DataFrame, columns: list[str], name: str = "group_size",
     if only_repeated:
         counts = counts.where(F.col("k") > 1)
     keyed = df.withColumn(KEY, entity_key(columns))
-    joined = join_per_key(keyed, counts.withColumnRenamed("k", name), [KEY], "inner" if only_repeated else "left")
+    joined = keyed.join(counts.withColumnRenamed("k", name), KEY, "inner" if only_repeated else "left")
     return joined.drop(KEY)
 
 
@@ -48,7 +47,7 @@ def flag_repeated(df: DataFrame, columns: list[str], name: str, null_passes: boo
     """
     repeated = key_counts(df, columns).where(F.col("k") > 1).select(KEY, F.lit(True).alias(name))
     keyed = df.withColumn(KEY, entity_key(columns))
-    joined = join_per_key(keyed, repeated, [KEY], "left")
+    joined = keyed.join(repeated, KEY, "left")
     flag = F.coalesce(F.col(name), F.lit(False))
     if null_passes:
         nulls = None
@@ -64,5 +63,5 @@ def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str
     keys = parent.select(col(parent_column).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
     keys = keys.withColumn(name, F.lit(True))
     keyed = df.withColumn(KEY, col(column).cast(parent.schema[parent_column].dataType))
-    joined = join_per_key(keyed, keys, [KEY], "left")
+    joined = keyed.join(keys, KEY, "left")
     return joined.drop(KEY).withColumn(name, F.coalesce(F.col(name), F.lit(False)))

@@ -61,7 +61,7 @@ def rule_expression(c: Column, dtype: T.DataType, method, argument, tag, keys: d
         fake = fake_for_tag(text, tag, salt)
         return fake if fake is not None else suppressed
     if m == "encrypt":
-        return crypto.encrypt(text, a, keys)
+        return crypto.encrypt(text, a, crypto.KEY_COLUMNS)
     return suppressed
 
 
@@ -75,7 +75,7 @@ def release_frame(df: DataFrame, rules: dict[str, tuple], keys: dict, salt: str)
     for f in df.schema.fields:
         method, argument, tag = rules.get(f.name.upper(), ("keep", "no", None))
         out.append(rule_expression(col(f.name), f.dataType, method, argument, tag, keys, salt).alias(f.name))
-    return df.select(*out)
+    return crypto.with_keys(df, keys).select(*out)
 
 
 def _keys(spark, deterministic_key, randomized_key) -> dict:
@@ -115,8 +115,8 @@ def governed_release(
 ) -> DataFrame:
     """Release one table to one user.
 
-    Access is checked first; a denied request releases nothing (an empty result). An
-    allowed release is written under user, table and run date, its encrypted columns
+    Access is checked first; a denied request releases nothing (an empty result). It does not
+    read the table: its columns are those of the catalog, as text. An allowed release is written under user, table and run date, its encrypted columns
     are appended to the encryption audit (key identifiers only), and its column profile
     and scorecard are written with minima and maxima of treated columns blanked.
     Returns the written release.
@@ -124,9 +124,10 @@ def governed_release(
     name = table.strip().upper()
     catalog, tags, grants, policy = _control(spark, warehouse_dir)
     decision = access_frame(grants, policy).where((F.col("user_name") == user) & (F.col("table_name") == name)).collect()
-    source = read_table(spark, warehouse_dir, table)
     if not decision or not decision[0].allowed:
-        return spark.createDataFrame([], release_schema(source, {}))
+        columns = catalog.where(F.upper(F.trim("table_name")) == name).select("column_name").distinct().collect()
+        return spark.createDataFrame([], T.StructType([T.StructField(r[0].strip().lower(), T.StringType()) for r in columns if r[0]]))
+    source = read_table(spark, warehouse_dir, table)
     prules = policy_frame(catalog, tags, grants, policy).where(
         (F.col("user_name") == user) & (F.col("table_name") == name)
     )
@@ -309,7 +310,8 @@ def pseudonymize_columns(spark: SparkSession, warehouse_dir: str, salt: str = DE
 def encrypt_deterministic(spark: SparkSession, warehouse_dir: str, key: bytes | None = None) -> DataFrame:
     """Joinable AES-ECB ciphertexts of customer e-mail and income."""
     k = crypto.resolve_key(spark, crypto.DETERMINISTIC, key)
-    df = _customer(spark, warehouse_dir)
+    df = crypto.with_keys(_customer(spark, warehouse_dir), {crypto.DETERMINISTIC: k})
+    k = F.col(crypto.KEY_COLUMNS[crypto.DETERMINISTIC])
     return df.select(
         col(resolve(df, "CUSTOMERKEY")).alias("customerkey"),
         crypto.encrypt_deterministic(col(resolve(df, "EMAILADDRESS")), k).alias("email_enc"),
@@ -321,11 +323,14 @@ def encrypt_randomized(spark: SparkSession, warehouse_dir: str, key: bytes | Non
     """Authenticated randomized (AES-GCM) ciphertexts of customer addresses, with the
     decrypted value beside each to prove the round trip."""
     k = crypto.resolve_key(spark, crypto.RANDOMIZED, key)
-    df = _customer(spark, warehouse_dir)
+    df = crypto.with_keys(_customer(spark, warehouse_dir), {crypto.RANDOMIZED: k})
+    k = F.col(crypto.KEY_COLUMNS[crypto.RANDOMIZED])
     enc = df.select(
         col(resolve(df, "CUSTOMERKEY")).alias("customerkey"),
         crypto.encrypt_randomized(col(resolve(df, "ADDRESSLINE1")), k).alias("addr_enc"),
+        k.alias("__k"),
     )
+    k = F.col("__k")
     return enc.select("customerkey", "addr_enc", crypto.decrypt_randomized(F.col("addr_enc"), k).alias("addr_back"))
 
 

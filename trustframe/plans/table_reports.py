@@ -143,15 +143,16 @@ def custom_condition_count(spark: SparkSession, warehouse_dir: str, conditions:
 def custom_sql_metric(spark: SparkSession, warehouse_dir: str, metrics: list | None = None) -> DataFrame:
     """Caller-supplied SQL queries over a table bound as ``t``, each returning one scalar.
 
-    The table is bound through a common table expression, so the caller's text runs
-    unchanged on Spark; a result that is not exactly one row and one column is an error.
+    The table is bound through a common table expression and the caller's text, which may have
+    such expressions of its own, runs unchanged inside it; a result that is not exactly one row and one column is an error.
     """
     rows = []
     for name, table, query in metrics or SQL_METRICS:
         df = read_table(spark, warehouse_dir, table)
         value, status = None, "ok"
         try:
-            res = spark.sql("WITH t AS (SELECT * FROM {src}) " + query, src=df)
+            text = query.replace("{", "{{").replace("}", "}}")
+            res = spark.sql("WITH t AS (SELECT * FROM {src}) SELECT * FROM (" + text + "\n)", src=df)
             got = res.limit(2).collect()
             if len(got) != 1 or len(res.columns) != 1:
                 status = "error"

@@ -38,16 +38,18 @@ TRACKING_PATTERN = r"^[0-9A-F]{4}-[0-9A-F]{4}-[0-9]{2}$"
 ROW_RULES = ["price_present", "qty_non_negative", "product_known", "tracking_consistent"]
 
 
-def fact_stream(spark: SparkSession, warehouse_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The fact table's files as a stream, in file order, under the table's schema."""
-    schema = read_table(spark, warehouse_dir, FACT).schema
-    file_name = table_path(warehouse_dir, FACT).rsplit("/", 1)[1]
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(warehouse_dir.rstrip("/"))
-    )
+def fact_stream(spark: SparkSession, warehouse_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The fact table's files as a stream under the table's schema.
+
+    The table may be one file or a folder of part files. A stream can't start on the path of a
+    single file, but on a pattern, so the last letter is written as one. ``files_per_batch``
+    bounds a micro-batch; by default one takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(read_table(spark, warehouse_dir, FACT).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(warehouse_dir, FACT)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _folders(spark, name: str, checkpoint_dir: str | None, output_dir: str | None) -> tuple[str, str]:
@@ -101,7 +103,7 @@ def streaming_row_quarantine(
     failed = F.array_compact(F.array(*[F.when(~f, F.lit(n)) for n, f in zip(ROW_RULES, flags)]))
     routed = joined.select(*[col(c) for c in stream.columns], ok.alias("row_ok"), failed.alias("failed_rules"))
     _append_to_files(routed, ck, out, ["row_ok"])
-    return spark.read.parquet(out).select(*stream.columns, "row_ok", "failed_rules")
+    return spark.read.parquet(out).select(*stream.columns, F.col("row_ok").cast("boolean").alias("row_ok"), "failed_rules")
 
 
 def streaming_release(
@@ -167,11 +169,12 @@ def streaming_exact_dedup(
     spark: SparkSession, warehouse_dir: str, checkpoint_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Drop reloaded exact copies as they arrive (every column equal, NULL equal to
-    NULL), keeping one of each; revised lines differ and all stay. Seen rows live in the
-    state store, so a copy arriving in a later batch or after a restart is still dropped."""
+    NULL), keeping one of each; revised lines differ and all stay. Hashes of the seen rows live
+    in the state store, so a copy arriving in a later batch or after a restart is still dropped."""
     ck, out = _folders(spark, "stream_dedup", checkpoint_dir, output_dir)
     s = fact_stream(spark, warehouse_dir)
-    _append_to_files(s.dropDuplicates(), ck, out)
+    row = F.sha2(F.to_json(F.struct(*[col(c) for c in s.columns]), {"ignoreNullFields": "false"}), 256)
+    _append_to_files(s.withColumn("__row", row).dropDuplicates(["__row"]).drop("__row"), ck, out)
     return spark.read.parquet(out).select(*s.columns)
 
 
