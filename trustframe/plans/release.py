@@ -169,16 +169,6 @@ def write_release(spark, released: DataFrame, root: str, user: str, table: str,
     return spark.read.parquet(path).where(F.col("run_date") == F.lit(run_ts.date())).select(*released.columns)
 
 
-def release_schema(source: DataFrame, rules: dict) -> T.StructType:
-    """Schema of a release: kept and suppressed columns keep their type, treated ones are text."""
-    fields = []
-    for f in source.schema.fields:
-        method = (rules.get(f.name.upper(), ("keep", "no", None))[0] or "").lower()
-        t = f.dataType if method in ("keep", "") else T.StringType()
-        fields.append(T.StructField(f.name, t, True))
-    return T.StructType(fields)
-
-
 def redacted_profile(spark, catalog, tags, name: str, released: DataFrame, treated: list[str]) -> DataFrame:
     """Column profile of released rows, with min and max blanked for treated columns."""
     prof = profile_table(spark, catalog, tags, name, released)
