@@ -20,7 +20,7 @@ from trustframe.llm.tables import batches
 
 BITS = 20
 SIZES = (3, 4, 5, 6)
-MOST_LESSONS = 6_000
+MOST_LESSONS = 4_000
 LEAST_EVIDENCE = 20.0  # twice the log-likelihood gain that a feature must bring; chance seldom reaches it
 
 
@@ -59,18 +59,17 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 150, penalty: float =
     start = float(np.log(share / (1 - share))) if 0 < share < 1 else -20.0
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(size), start)
-    found = []
+    in_toxic, in_all = np.zeros(size), np.zeros(size)
     for a, b in batches(texts):
-        found += [(text + a, feature) for text, feature in _features(texts[a:b])]
-    text, feature = (np.concatenate(x) for x in zip(*found, strict=True))
-    in_toxic = np.bincount(feature, y[text], size)
-    in_all = np.bincount(feature, minlength=size)
+        for text, feature in _features(texts[a:b]):
+            in_toxic += np.bincount(feature, y[text + a], size)
+            in_all += np.bincount(feature, minlength=size)
     ratio = np.log((in_toxic + 1) / (y.sum() + 2)) - np.log((in_all - in_toxic + 1) / (len(y) - y.sum() + 2))
     share = np.clip(in_toxic / np.maximum(in_all, 1), 1e-12, 1 - 1e-12)
     rate = y.mean()
     gain = 2 * (in_toxic * np.log(share / rate) + (in_all - in_toxic) * np.log((1 - share) / (1 - rate)))
-    kept = gain[feature] > LEAST_EVIDENCE
-    text, feature = text[kept], feature[kept]
+    found = [(text + a, feature) for a, b in batches(texts) for text, feature in _features(texts[a:b], gain > LEAST_EVIDENCE)]
+    text, feature = (np.concatenate(x) for x in zip(*found, strict=True))  # few: most features tell nothing
     x, weights, bias = ratio[feature], np.zeros(size), start
     slope2, bias2 = np.full(size, 1e-8), 1e-8
     for _ in range(rounds):
