@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustframe.llm import contamination, exact_copies, near_copies, packing, toxicity
+from trustframe.llm.characters import some_labels
 from trustframe.llm.tables import read_table, text_key, written
 from trustframe.llm.tokens import read_vocabulary
 
@@ -35,7 +36,7 @@ def _staying(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Learn toxicity from the labelled documents, then drop every document that is toxic."""
-    labels = read_table(spark, folder, "labels").filter("toxic IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    labels = some_labels(read_table(spark, folder, "labels"), "toxic", toxicity.MOST_LESSONS)
     model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model, "__toxic").filter(F.col("__toxic") < LEAST_TOXIC).drop("__toxic")
 

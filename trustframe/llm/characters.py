@@ -50,6 +50,16 @@ def ngrams(codes: np.ndarray, text_of: np.ndarray, sizes: Iterable[int], bits: i
         yield text_of[: len(rolled)][inside], hashed.astype(np.int64)
 
 
+def some_labels(labels: DataFrame, label: str, most: int) -> DataFrame:
+    """About ``most`` rows (doc_id, label) at most of ``labels``, chosen by a hash of the id.
+
+    So few rows are sent to every task, and texts join them without being shuffled.
+    """
+    known = labels.filter(F.col(label).isNotNull()).select("doc_id", label).dropDuplicates(["doc_id"])
+    share = min(1.0, most / max(1, known.count()))
+    return F.broadcast(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)))
+
+
 def lessons(docs: DataFrame, label: str, most: int) -> pd.DataFrame:
     """About ``most`` labelled texts at most to learn from, as (text, label), each text once.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trustframe.llm import contamination, language, packing, page_text, quality, repeated_passages, token_files, toxicity
 from trustframe.llm import exact_copies as copies
 from trustframe.llm import near_copies as near
+from trustframe.llm.characters import some_labels
 from trustframe.llm.tables import read_table, written
 from trustframe.llm.tokens import read_vocabulary
 
@@ -27,10 +28,10 @@ def _held_out(parts: int, part: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == part
 
 
-def _labelled(spark: SparkSession, folder: str, docs: DataFrame, label: str) -> DataFrame:
-    """Texts with a label, without any other column."""
-    labels = read_table(spark, folder, "labels").filter(F.col(label).isNotNull()).dropDuplicates(["doc_id"])
-    return docs.join(labels.select("doc_id", label), "doc_id").select("doc_id", "text", label)
+def _labelled(spark: SparkSession, folder: str, docs: DataFrame, label: str, held_out: Column, most: int) -> DataFrame:
+    """About ``most`` texts with a label that aren't held out."""
+    labels = some_labels(read_table(spark, folder, "labels").filter(~held_out), label, most)
+    return docs.join(labels, "doc_id").select("doc_id", "text", label)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,14 +77,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5, 0))
-    model = quality.learn_quality(_labelled(spark, folder, docs.filter("not held_out"), "quality"))
+    model = quality.learn_quality(_labelled(spark, folder, docs, "quality", _held_out(5, 0), quality.MOST_LESSONS))
     return _judged(quality.score_quality(docs, model))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(4, 2))
-    model = toxicity.learn_toxicity(_labelled(spark, folder, docs.filter("not held_out"), "toxic"))
+    model = toxicity.learn_toxicity(_labelled(spark, folder, docs, "toxic", _held_out(4, 2), toxicity.MOST_LESSONS))
     return _judged(toxicity.score_toxicity(docs, model))
 
 
