@@ -9,6 +9,7 @@ from trustframe.operators.flags import flag_repeated, with_group_size
 from trustframe.operators.quantiles import exact_quantiles, quantile_field
 from trustframe.operators.table_metrics import entity_counts, row_profile
 from trustframe.operators.value_counts import distinct_and_duplicates
+from trustframe.plans.column_reports import approx_distinct_frame
 
 
 def test_value_counts_treat_null_as_a_value(spark):
@@ -111,3 +112,20 @@ def test_repeated_flags_keep_every_row(spark):
     assert sorted(("<null>" if r.e is None else r.e, r.g) for r in sized) == sorted(
         [("a@x", 2), ("a@x", 2), ("<null>", 2), ("<null>", 2), ("", 2), ("", 2)]
     )
+
+
+def test_value_counts_keep_columns_of_several_tables_apart(spark):
+    a = spark.createDataFrame([(1, b"x", "a"), (1, b"y", None)], "n int, raw binary, t string")
+    b = spark.createDataFrame([("a",), ("b",), ("b",)], "t string")
+    found = distinct_and_duplicates([("A", a, a.columns), ("B", b, b.columns)]).collect()
+    counts = {(r.table_name, r.column_name): (r.distinct_count, r.duplicate_rows) for r in found}
+    assert counts[("A", "N")] == (1, 2) and counts[("A", "T")] == (2, 0) and counts[("B", "T")] == (2, 2)
+
+
+def test_distinct_estimates_are_exact_for_few_values_and_close_for_many(spark):
+    few = spark.createDataFrame([("",), ("a",), ("a",), (None,)], "t string")
+    many = spark.range(200_000).select(F.col("id").alias("k"), F.lit(None).cast("string").alias("none"))
+    found = approx_distinct_frame([("FEW", few, few.columns), ("MANY", many, many.columns)]).collect()
+    counts = {(r.table_name, r.column_name): r.approx_distinct for r in found}
+    assert counts[("FEW", "T")] == 2 and counts[("MANY", "NONE")] == 0
+    assert abs(counts[("MANY", "K")] / 200_000 - 1) < 0.05

@@ -1,7 +1,7 @@
 """Per-column value counts for many columns at once.
 
 Distinct counts and duplicate counts of every column come from one shuffle: each row
-is unpivoted into (table, column, value-key) pairs, grouped with map-side partial
+is unpivoted into (column number, value) pairs, grouped with map-side partial
 aggregation, and the group sizes are folded into per-column totals. A hot value (one
 value in a third of all rows) collapses into one partial row per input partition
 before the shuffle, so no reducer sees it whole.
@@ -16,34 +16,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustframe.functions.columns import canonical_text, col, is_groupable
+from trustframe.operators.column_metrics import union_all
 
 
-def unpivot_values(df: DataFrame, columns: list[str], table_name: str | None = None) -> DataFrame:
-    """Rows of (table_name, column_name, v) with v the canonical text of each value."""
+def unpivot_values(df: DataFrame, columns: list[str], first: int = 0) -> DataFrame | None:
+    """Rows of (c, v): the column's number, counted from ``first``, and each value as canonical text.
+
+    Columns that can't be grouped are left out but keep their number; None if no column is left.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     structs = [
-        F.struct(F.lit(name.upper()).alias("column_name"), canonical_text(col(name), types[name]).alias("v"))
-        for name in columns
+        F.struct(F.lit(i).alias("c"), canonical_text(col(name), types[name]).alias("v"))
+        for i, name in enumerate(columns, first)
         if is_groupable(types[name])
     ]
-    if not structs:
-        return None
-    out = df.select(F.inline(F.array(*structs)))
-    return out.select(F.lit(table_name).cast("string").alias("table_name"), "column_name", "v")
+    return df.select(F.inline(F.array(*structs))) if structs else None
 
 
-def value_group_sizes(sources: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
-    """(table_name, column_name, v, k): the number of rows k holding each value v.
+def numbered_values(sources: list[tuple[str, DataFrame, list[str]]]) -> tuple[DataFrame, DataFrame]:
+    """All values of all ``sources`` (table label, DataFrame, columns) as rows (c, v), and the
+    names (c, table_name, column_name) of the numbered columns.
 
-    ``sources`` lists (table label, DataFrame, columns); all of them are unioned into
-    one aggregation, so any number of tables costs one shuffle.
+    Only the small number travels with each value; names are joined after the last aggregation.
     """
-    parts = [unpivot_values(df, cols, table) for table, df, cols in sources]
-    parts = [p for p in parts if p is not None]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("k"))
+    spark = sources[0][1].sparkSession
+    names, parts = [], []
+    for table, df, columns in sources:
+        parts.append(unpivot_values(df, columns, len(names)))
+        names += [(len(names) + i, table, name.upper()) for i, name in enumerate(columns)]
+    stacked = union_all([p for p in parts if p is not None])
+    return stacked, spark.createDataFrame(names, "c int, table_name string, column_name string")
 
 
 def distinct_and_duplicates(sources: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
@@ -55,8 +57,9 @@ def distinct_and_duplicates(sources: list[tuple[str, DataFrame, list[str]]]) ->
     * ``repeated_null_rows``: NULL rows when NULL occurs more than once, else 0;
     * ``non_null_rows``: rows holding a non-NULL value.
     """
-    sizes = value_group_sizes(sources)
-    return sizes.groupBy("table_name", "column_name").agg(
+    values, names = numbered_values(sources)
+    sizes = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("k"))
+    totals = sizes.groupBy("c").agg(
         F.count(F.lit(1)).alias("distinct_count"),
         F.count("v").alias("distinct_non_null"),
         F.coalesce(F.sum(F.when(F.col("k") > 1, F.col("k"))), F.lit(0)).cast("long").alias("duplicate_rows"),
@@ -65,3 +68,4 @@ def distinct_and_duplicates(sources: list[tuple[str, DataFrame, list[str]]]) ->
         .alias("repeated_null_rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("k"))), F.lit(0)).cast("long").alias("non_null_rows"),
     )
+    return totals.join(F.broadcast(names), "c").drop("c")  # one row per column on both sides

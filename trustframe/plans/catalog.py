@@ -93,15 +93,16 @@ def name_rules_frame(spark: SparkSession) -> DataFrame:
     )
 
 
-def classify_frame(spark: SparkSession, catalog: DataFrame) -> DataFrame:
+def classify_frame(spark: SparkSession, catalog: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Label every catalog column from its name: the first matching name rule, else pii No.
 
-    The rule table is a fixed list of a dozen patterns, joined by broadcast; the best
-    rule per column is picked with ``min_by`` on rule order.
+    ``rules`` (rule_order, pattern and the label fields) replaces the built-in name rules; a
+    classifier of the caller's own gives its labels as one rule per column name. Patterns are
+    matched against upper-case column names, and the first in rule order wins.
     """
     cat = catalog_rows(catalog).select("table_name", "column_name", _norm("column_name").alias("_c"))
-    rules = name_rules_frame(spark)
-    matched = cat.join(F.broadcast(rules), F.expr("regexp_like(_c, pattern)"), "left")
+    rules = name_rules_frame(spark) if rules is None else rules
+    matched = cat.join(rules, F.expr("regexp_like(_c, pattern)"), "left")
     best = matched.groupBy("table_name", "column_name").agg(
         F.min_by(F.struct(*LABEL_FIELDS), F.col("rule_order")).alias("lab")
     )
@@ -116,11 +117,11 @@ def classify_frame(spark: SparkSession, catalog: DataFrame) -> DataFrame:
     )
 
 
-def classify_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def classify_columns(spark: SparkSession, warehouse_dir: str, rules: DataFrame | None = None) -> DataFrame:
     """Label each catalog column (personal or not, regime, protection, tag) from its name
     alone, and say whether the label agrees with the stored classifier tag."""
     catalog = read_catalog(spark, warehouse_dir)
-    labels = classify_frame(spark, catalog)
+    labels = classify_frame(spark, catalog, rules)
     tags = best_tags(read_tags(spark, warehouse_dir)).select(
         "full_name", F.col("pii").alias("stored_pii"), F.col("tag").alias("stored_tag")
     )
@@ -179,7 +180,7 @@ def foreign_key_edges(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return fk_edges_frame(read_catalog(spark, warehouse_dir))
 
 
-def load_levels(spark: SparkSession, catalog: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def load_levels(spark: SparkSession, catalog: DataFrame) -> DataFrame:
     """(table_name, load_level): 0 without parents, else 1 + the largest parent level;
     NULL for tables on or behind a cycle. Levels are refined until no level changes.
 
@@ -198,8 +199,7 @@ def load_levels(spark: SparkSession, catalog: DataFrame, max_rounds: int | None
     )
     schema = "table_name string, load_level int"
     levels = {n: None for n in names}
-    rounds = max_rounds or len(names) + 1
-    for _ in range(rounds):
+    while True:
         cur = spark.createDataFrame(list(levels.items()), schema)
         parent_lv = edges.join(cur.withColumnRenamed("table_name", "parent_table"), "parent_table", "left")
         per_child = parent_lv.groupBy("child_table").agg(

@@ -18,7 +18,7 @@ from trustframe.functions.predicates import pattern_consistent
 from trustframe.functions.scores import pct, pct_or_zero
 from trustframe.operators.column_metrics import count_where, longest_value, per_column_agg, shortest_value, union_all
 from trustframe.operators.quantiles import exact_quantiles, quantile_field
-from trustframe.operators.value_counts import distinct_and_duplicates, unpivot_values
+from trustframe.operators.value_counts import distinct_and_duplicates, numbered_values
 from trustframe.sources.warehouse import WAREHOUSE_TABLES, read_table, read_warehouse
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -277,39 +277,27 @@ def pattern_match_share(spark: SparkSession, warehouse_dir: str, patterns: list
     )
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketch: 1%, so a 5% error is
-# five standard deviations away.
-APPROX_RSD = 0.01
-# Below this estimate a column's distinct count is recounted exactly.
-EXACT_BELOW = 200
+# Values that a distinct-count sketch keeps, as a power of two: counts up to 16,384 are exact, and
+# larger ones have a standard error of 0.8%, so a 5% error is six standard deviations away.
+SKETCH_BITS = 14
+
+
+def approx_distinct_frame(sources: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
+    """Distinct non-NULL values per column by theta sketches: each task keeps one small sketch
+    per column, and only sketches are shuffled. The sketch skips empty text, so every value
+    gets a character in front."""
+    values, names = numbered_values(sources)
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), "v"), SKETCH_BITS)
+    counts = values.groupBy("c").agg(F.theta_sketch_estimate(sketch).alias("approx_distinct"))
+    return names.join(counts, "c", "left").select(
+        "table_name", "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")
+    )
 
 
 def approx_distinct_profile(spark: SparkSession, warehouse_dir: str, tables_=("FACT_RESELLER_SALES", "DIM_CUSTOMER")) -> DataFrame:
-    """Distinct non-NULL values per column, estimated by HyperLogLog++ at 1% standard
-    error (a 5% error is five standard deviations away). Values are unpivoted and the
-    sketches grouped by column, so each task keeps one small sketch per column and only
-    sketches are shuffled. Columns estimated below 200 are recounted exactly; their
-    grouped values are few by construction."""
+    """Estimated distinct non-NULL values per column, in one scan of each table."""
     tables = read_warehouse(spark, warehouse_dir, tables_)
-    sources = [(n, df, _non_binary(df)) for n, df in tables.items()]
-    stacked = union_all([unpivot_values(df, cols, n) for n, df, cols in sources])
-    approx = stacked.groupBy("table_name", "column_name").agg(
-        F.approx_count_distinct("v", APPROX_RSD).alias("approx_distinct")
-    )
-    est = {(r.table_name, r.column_name): r.approx_distinct for r in approx.collect()}
-    low = []
-    for n, df, cols in sources:
-        few = [c for c in cols if est.get((n, c.upper()), 0) < EXACT_BELOW]
-        if few:
-            low.append((n, df, few))
-    rows = dict(est)
-    if low:
-        for r in distinct_and_duplicates(low).select("table_name", "column_name", "distinct_non_null").collect():
-            rows[(r.table_name, r.column_name)] = r.distinct_non_null
-    return spark.createDataFrame(
-        [(t, c, int(rows.get((t, c.upper()), 0) or 0)) for t, _, cols in sources for c in [x.upper() for x in cols]],
-        "table_name string, column_name string, approx_distinct bigint",
-    )
+    return approx_distinct_frame([(n, df, _non_binary(df)) for n, df in tables.items()])
 
 
 # percentile_approx accuracy: rank error at most 1/1000 of the non-NULL count.
