@@ -53,12 +53,22 @@ def test_exact_quantiles_match_brute_force(spark):
     a = [5.0] * 400 + [rnd.gauss(0, 10) for _ in range(700)] + [float(rnd.randint(0, 20)) for _ in range(100)]
     rows = [(x, (float(i) if i % 7 else None)) for i, x in enumerate(a)]
     df = spark.createDataFrame(rows, "a double, b double").repartition(5)
-    q = exact_quantiles(spark, [("T", df, ["a", "b"])], (0.0, 0.25, 0.5, 0.75, 1.0), buckets=7).collect()
-    got = {r.column_name: r for r in q}
-    for name, vals in (("A", a), ("B", [float(i) for i in range(len(a)) if i % 7])):
-        for p in (0.0, 0.25, 0.5, 0.75, 1.0):
-            assert abs(got[name][quantile_field(p)] - brute_quantile(vals, p)) < 1e-9
-        assert got[name].nn == len(vals)
+    for most_ranked in (20, 500_000):  # with and without narrowing the ranges first
+        q = exact_quantiles(spark, [("T", df, ["a", "b"])], (0.0, 0.25, 0.5, 0.75, 1.0), most_ranked).collect()
+        got = {r.column_name: r for r in q}
+        for name, vals in (("A", a), ("B", [float(i) for i in range(len(a)) if i % 7])):
+            for p in (0.0, 0.25, 0.5, 0.75, 1.0):
+                assert abs(got[name][quantile_field(p)] - brute_quantile(vals, p)) < 1e-9
+            assert got[name].nn == len(vals)
+
+
+def test_exact_quantiles_with_one_value_almost_everywhere_and_nan(spark):
+    hot = spark.range(100_000).select(F.when(F.col("id") < 1_000, F.col("id").cast("double")).otherwise(5_000.0).alias("x"))
+    nan = spark.createDataFrame([(1.0,), (2.0,), (float("nan"),), (float("nan"),)], "x double")
+    probs = (0.005, 0.5, 1.0)
+    got = {r.table_name: r for r in exact_quantiles(spark, [("HOT", hot, ["x"]), ("NAN", nan, ["x"])], probs, 10).collect()}
+    assert np.allclose([got["HOT"][quantile_field(p)] for p in probs], [499.995, 5_000, 5_000])
+    assert got["NAN"].nn == 4 and math.isnan(got["NAN"][quantile_field(1.0)])
 
 
 def test_exact_quantiles_example_and_empty_column(spark):
