@@ -87,6 +87,20 @@ def test_near_copies(spark, odd_texts):
     assert all(r.group_size == group.count(group[r.doc_id]) and r.kept == (r.doc_id == r.keep_id) for r in found)
 
 
+@pytest.mark.parametrize("texts_in_part", [400, 7])
+def test_families_of_one_template_are_told_apart(spark, monkeypatch, texts_in_part):
+    """The two texts of a family are 0.82 alike, and 0.78 at most to the other families in their buckets."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", texts_in_part)
+    template, texts = prose(70, 404, 10**6).split(), []
+    for family in range(60):
+        for member in range(2):
+            words = [f"f{family}x{i}" for i in range(30)] + template[30:]
+            words[100 * member + 100 : 100 * member + 116] = [f"m{family}x{member}x{i}" for i in range(16)]
+            texts.append(" ".join(words))
+    found = near_copies.near_copies(docs(spark, texts)).collect()
+    assert {r.doc_id: r.keep_id for r in found} == {i: i - i % 2 for i in range(120)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a = np.array([0] * 60 + [1] * 60), np.array([*range(60), *range(20, 80)], np.uint64), np.array([1, 2, 3, 9] * 30)
     x, y = dict(zip(a[1][:60], a[2][:60], strict=True)), dict(zip(a[1][60:], a[2][60:], strict=True))

@@ -5,7 +5,8 @@ Poisson processes over (time, weight): one for the weights 0 to 1, one for 1 to
 so on. A shingle of weight w uses the points below w, so two texts see the same points up to
 the smaller of their weights. The earliest point in each place of the signature agrees with a
 probability that is the weighted Jaccard similarity. Signatures are cut into bands; texts
-that agree in a band are compared exactly, shingle by shingle.
+that agree in a band are compared exactly, shingle by shingle: first with one text of their
+bucket, then with all texts of the bucket that this has not brought into their group.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 32, 8
 PLACES = BANDS * ROWS
 KEY_BITS = 44  # of a shingle's hash; the rest of 64 bits numbers the texts of a batch
+BLOCK_TEXTS, BLOCK_SHINGLES = 400, 150_000  # of a part of a bucket; a task compares two parts
 SIGNED = "doc_id long, a long, b long, text_key binary, bands array<long>"
 
 
@@ -130,17 +132,21 @@ def _links(members: DataFrame) -> DataFrame:
     return pairs.filter("a < b").distinct()
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (id, bands) worth comparing.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """(bucket, id, n) for the ``texts`` (id, bands) of every bucket with n > 1 of them."""
+    rows = texts.select("id", F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    return rows.join(shared, "bucket")
+
+
+def candidate_links(texts: DataFrame, met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (id, bands) to compare first; ``met`` are their shared buckets.
 
     In every bucket of a band, the member that shares most with others is compared with each
     of the rest; texts that vary one original find it there. Texts in crowded buckets meet
     again in buckets of two bands, where only closer texts gather. The number of pairs grows with
-    the number of texts, not with its square.
+    the number of texts, not with its square. ``remaining_links`` finds what this leaves.
     """
-    rows = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    met = written(rows.join(shared, "bucket"), "near-copy-buckets")
     weights = met.groupBy("id").agg(F.sum("n").alias("weight"), F.max("n").alias("largest"))
     weights = written(weights, "near-copy-weights")
     crowded = texts.join(weights.filter("largest > 2"), "id")
@@ -149,9 +155,64 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     return _links(met.select("bucket", "id").join(weights.select("id", "weight"), "id")).unionAll(_links(closer)).distinct()
 
 
+def _links_of_parts(frame: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links that join the groups of alike texts, one of part ``low`` and one of part ``high`` of a bucket."""
+    ids, part = frame["id"].to_numpy(), frame["part"].to_numpy()
+    group = np.unique(frame["group"], return_inverse=True)[1]
+    bags = [np.frombuffer(x, "<u4") for x in frame["bag"]]
+    size = np.array([len(x) for x in bags])
+    right = np.flatnonzero(part == frame["high"].iloc[0])
+    links = []
+    if len(right):
+        shingles, owner = np.concatenate([bags[i] for i in right]), np.repeat(right, size[right])
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], owner[order]
+        for i in np.flatnonzero(part == frame["low"].iloc[0]):
+            start = np.searchsorted(shingles, bags[i])
+            count = np.searchsorted(shingles, bags[i], "right") - start
+            if np.count_nonzero(count) < least * size[i]:
+                continue  # too many of its shingles are in no other text
+            places = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            common = np.bincount(owner[places], minlength=len(ids))[right]
+            alike = common / np.maximum(1, size[right] + size[i] - common) >= least
+            for j in right[alike & (group[right] != group[i])]:
+                if group[j] != group[i]:
+                    links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    group[group == group[j]] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def remaining_links(met: DataFrame, groups: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between alike texts that share a bucket of ``met`` but not a group of ``groups`` (id, root).
+
+    In each bucket, the texts outside its largest group are compared with all others of the
+    bucket. Both sides are cut into parts and each pair of parts is a task of its own, so a large
+    bucket spreads. Links that the others of the same task imply are left out.
+    """
+    rows = met.filter("n > 2").select("bucket", "id").join(groups, "id", "left").withColumn("group", F.coalesce("root", "id"))
+    rows = written(rows.join(bags.select("id", (F.length("bag") / 4).alias("size")), "id").drop("root"), "near-copy-members")
+    sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    largest = F.max(F.struct("n", "size", "group")).alias("main")
+    buckets = sizes.groupBy("bucket").agg(largest, F.sum("n").alias("n"), F.sum("size").alias("size")).filter("n > main.n")
+
+    def parts(n, size):
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_SHINGLES, F.lit(1))).cast("int")
+
+    buckets = buckets.select("bucket", F.col("main.group").alias("main"), parts(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("others"), parts(F.col("main.n"), F.col("main.size")).alias("mains"))
+    rows, is_main = rows.join(buckets, "bucket"), F.col("group") == F.col("main")
+    part = F.when(is_main, F.col("others") + F.pmod(F.xxhash64("id"), "mains")).otherwise(F.pmod(F.xxhash64("id"), "others")).cast("int")
+    partners = F.sequence(F.lit(0), F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    rows = rows.select("bucket", "id", "group", part.alias("part"), F.explode(partners).alias("partner"))
+    rows = rows.select("bucket", F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high"), "id", "group", "part")
+    found = rows.join(bags, "id").groupBy("bucket", "low", "high").applyInPandas(lambda frame: _links_of_parts(frame, least), "a long, b long")
+    return found.distinct()
+
+
 def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose bags of five-word shingles have a weighted
-    Jaccard similarity of ``least`` or more, directly or by way of others.
+    Jaccard similarity of ``least`` or more, directly or by way of others. Texts are compared if
+    their signatures agree in a band, as 997 in 1000 pairs with a similarity of 0.8 do, and more
+    of those closer.
 
     Words are runs of digits, letters and characters beyond ASCII, A-Z in lower case; a text of
     fewer than five has one shingle. Texts with the same words in the same order are one text
@@ -168,7 +229,8 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     texts = rows.filter("text_key IS NOT NULL").groupBy("text_key").agg(first, F.any_value("bands").alias("bands"))
     texts = written(texts.select("text_key", F.col("first.row").alias("id"), F.col("first.doc_id").alias("doc_id"), "bands"), "different-texts")
 
-    links = written(candidate_links(texts.select("id", "bands")), "candidate-links")
+    met = written(shared_buckets(texts), "near-copy-buckets")
+    links = written(candidate_links(texts.select("id", "bands"), met), "candidate-links")
     wanted = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = texts.select("id", "text_key", F.coalesce("doc_id", F.lit(-1)).alias("wanted_id")).join(wanted, "id")
     again = docs.join(wanted.select("wanted_id").distinct(), F.coalesce("doc_id", F.lit(-1)) == F.col("wanted_id"), "left_semi")
@@ -177,7 +239,11 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     pairs = links.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("x")), "a").join(bags.select(F.col("id").alias("b"), F.col("bag").alias("y")), "b")
     alike = written(pairs.select("a", "b", bag_similarity("x", "y").alias("similarity")).filter(F.col("similarity") >= least).select("a", "b"), "links")
 
-    group_of = texts.select("text_key", "id").join(components(alike), "id", "left")
+    groups = components(alike)
+    more = written(remaining_links(met, groups, bags, least), "remaining-links")
+    groups = components(groups.filter("id <> root").select(F.col("root").alias("a"), F.col("id").alias("b")).unionAll(more))
+
+    group_of = texts.select("text_key", "id").join(groups, "id", "left")
     group_of = group_of.select("text_key", F.coalesce("root", "id").alias("group"))
     grouped = rows.drop("bands").join(group_of, "text_key", "left").withColumn("group", F.coalesce("group", "row"))
     groups = grouped.groupBy("group").agg(first, F.count("*").alias("group_size"))
