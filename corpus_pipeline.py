@@ -16,7 +16,6 @@ from trustframe.llm.characters import some_labels
 from trustframe.llm.tables import read_table, text_key, written
 from trustframe.llm.tokens import read_vocabulary
 
-LEAST_TOXIC = 0.5
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
@@ -38,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Learn toxicity from the labelled documents, then drop every document that is toxic."""
     labels = some_labels(read_table(spark, folder, "labels"), "toxic", toxicity.MOST_LESSONS)
     model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score_toxicity(docs, model, "__toxic").filter(F.col("__toxic") < LEAST_TOXIC).drop("__toxic")
+    return toxicity.score_toxicity(docs, model, "__toxic").filter(F.col("__toxic") < toxicity.LEAST_TOXIC).drop("__toxic")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

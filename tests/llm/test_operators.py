@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trustframe.llm import contamination, exact_copies, language, near_copies, packing, page_text
 from trustframe.llm import quality, repeated_passages, token_files, toxicity
 from trustframe.llm.tables import written
@@ -216,6 +217,14 @@ def test_toxicity_on_held_out_texts():
     assert ((model.score(texts[400:]) > 0.5) == toxic[400:]).mean() > 0.97
 
 
+@pytest.mark.parametrize(("score", "staying"), [(0.2, 2), (0.4, 0)])
+def test_pipeline_drops_what_counts_as_toxic(spark, monkeypatch, tmp_path, score, staying):
+    spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    model = toxicity.ToxicityModel(np.zeros(1 << toxicity.BITS), float(np.log(score / (1 - score))))
+    monkeypatch.setattr(toxicity, "learn_toxicity", lambda labelled: model)
+    assert corpus_pipeline.drop_toxic(spark, docs(spark, ["one text", "another"]), str(tmp_path)).count() == staying
+
+
 def test_quality_on_held_out_texts():
     texts, poor = labelled(600, lambda t: t.replace(" ", "$$ ") if len(t) % 2 else " ".join(w + " " + w for w in t.split()))
     model = quality.fit(texts[:400], 1 - poor[:400])

@@ -16,7 +16,7 @@ from trustframe.llm.tokens import read_vocabulary
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
-LEAST_SCORE = 0.3
+LEAST_QUALITY = 0.3
 
 
 def _vocabulary(name: str) -> str:
@@ -78,18 +78,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5, 0))
     model = quality.learn_quality(_labelled(spark, folder, docs, "quality", _held_out(5, 0), quality.MOST_LESSONS))
-    return _judged(quality.score_quality(docs, model))
+    return _judged(quality.score_quality(docs, model), LEAST_QUALITY)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(4, 2))
     model = toxicity.learn_toxicity(_labelled(spark, folder, docs, "toxic", _held_out(4, 2), toxicity.MOST_LESSONS))
-    return _judged(toxicity.score_toxicity(docs, model))
+    return _judged(toxicity.score_toxicity(docs, model), toxicity.LEAST_TOXIC)
 
 
-def _judged(scored: DataFrame) -> DataFrame:
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
+def _judged(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= least).cast("int").alias("predicted"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

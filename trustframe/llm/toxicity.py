@@ -21,6 +21,7 @@ from trustframe.llm.tables import batches
 BITS = 20
 SIZES = (3, 4, 5, 6)
 MOST_LESSONS = 4_000
+LEAST_TOXIC = 0.3  # a text with this score or more counts as toxic
 LEAST_EVIDENCE = 20.0  # twice the log-likelihood gain that a feature must bring; chance seldom reaches it
 
 
