@@ -206,6 +206,15 @@ def test_page_texts(spark):
     assert {r.page_id: r.text for r in found} == {0: text, 1: text, 2: "first text", 3: "second text", 4: "", 5: "", 6: "cut off <here", 7: "plain"}
 
 
+def test_copied_pages_keep_their_text(spark):
+    page = "<p>Site of things<p>{} text<p>All rights"
+    texts = {("h", 1): "first", ("h", 2): "first", ("h", 3): "first", ("h", 4): "second", ("i", 5): "only", ("i", 6): "only"}
+    rows = [(i, f"http://{host}/a?copy={i}", page.format(text)) for (host, i), text in texts.items()]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    only = "Site of things\n\nonly text\n\nAll rights"
+    assert {r.page_id: r.text for r in found} == {1: "first text", 2: "first text", 3: "first text", 4: "second text", 5: only, 6: only}
+
+
 def labelled(n, change):
     texts = [prose(i, 60) for i in range(n)]
     return [change(t) if i % 3 == 0 else t for i, t in enumerate(texts)], np.array([i % 3 == 0 for i in range(n)], int)

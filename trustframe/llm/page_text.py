@@ -127,29 +127,37 @@ def shared_lines(a: list[str], b: list[str]) -> tuple[set[int], set[int]]:
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages arrive in URL order; each is compared with the one before and the one after it."""
-    last = None  # (page_id, url, host, lines, places to delete)
+    """Pages arrive in URL order. Pages in a row with the same lines count as one page, which is
+    compared with the one before and the one after it."""
+    last = None  # (host, lines, places to delete, [(page_id, url)])
 
-    def result(page) -> tuple:
-        page_id, url, _, lines, shared = page
-        return page_id, url, "\n\n".join(line for i, (line, article) in enumerate(lines) if article or i not in shared)
+    def results(run) -> list[tuple]:
+        _, lines, shared, pages = run
+        text = "\n\n".join(line for i, (line, article) in enumerate(lines) if article or i not in shared)
+        return [(page_id, url, text) for page_id, url in pages]
+
+    def frames_of(rows: list[tuple]) -> Iterator[pd.DataFrame]:
+        return (_frame(rows[i : i + 1000]) for i in range(0, len(rows), 1000))
 
     for frame in frames:
         done = []
         for page_id, url, host, page in frame.itertuples(index=False):
-            now = (page_id, url, host, text_lines(page), set())
+            now = (host, text_lines(page), set(), [(page_id, url)])
+            if last and last[:2] == now[:2]:
+                last[3].append((page_id, url))
+                continue
             if last:
-                if last[2] == host:
-                    mine, yours = ([x if not inside else "" for x, inside in p[3]] for p in (last, now))
+                if last[0] == host:
+                    mine, yours = ([x if not inside else "" for x, inside in p[1]] for p in (last, now))
                     if any(mine) and any(yours):
                         a, b = shared_lines(mine, yours)
-                        last[4].update(a)
-                        now[4].update(b)
-                done.append(result(last))
+                        last[2].update(a)
+                        now[2].update(b)
+                done += results(last)
             last = now
-        yield _frame(done)
+        yield from frames_of(done)
     if last:
-        yield _frame([result(last)])
+        yield from frames_of(results(last))
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -160,8 +168,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """Extract the main text of ``pages`` (page_id, url, html).
 
     Lines are separated by a blank line. Null or empty html gives an empty text, as does a page
-    without main text. A null url sorts with the other pages without a host; repeated pages are
-    neighbours and delete each other's lines outside of declared articles; other columns are
+    without main text. A null url sorts with the other pages without a host; copies of a page in a
+    row are compared with the next different pages, not with each other; other columns are
     ignored; an empty table gives no rows. A host with very many pages spreads over several
     tasks; a page at the border of a task has one neighbour instead of two.
     """
