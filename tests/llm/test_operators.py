@@ -215,6 +215,21 @@ def test_copied_pages_keep_their_text(spark):
     assert {r.page_id: r.text for r in found} == {1: "first text", 2: "first text", 3: "first text", 4: "second text", 5: only, 6: only}
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "content_with_sidebar", "header-less"])
+def test_names_that_only_mention_furniture_are_text(name):
+    assert page_text.text_lines(f"<div class='{name}'><article>text</article></div>") == [("text", True)]
+
+
+@pytest.mark.parametrize("name", ["ad", "ad-300x250", "x left-sidebar", "site-header", "comments_area", "related-posts", "site-header__nav", "cookie-notice", "navbar"])
+def test_names_of_furniture(name):
+    assert page_text.text_lines(f"<div class='{name}'>beside</div><p>text") == [("text", False)]
+
+
+def test_header_of_an_article_is_text():
+    page = "<div class='entry-header'>Site</div><article><div class='entry-header'>Headline</div><div class='share-buttons'>Share</div>text</article>"
+    assert page_text.text_lines(page) == [("Headline", True), ("text", True)]
+
+
 def labelled(n, change):
     texts = [prose(i, 60) for i in range(n)]
     return [change(t) if i % 3 == 0 else t for i, t in enumerate(texts)], np.array([i % 3 == 0 for i in range(n)], int)

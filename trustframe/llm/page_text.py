@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,15 +28,33 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("nav footer aside form dialog menu button head".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog form menu menubar".split())
-# Words of class and id attributes that name parts of a page beside its text.
+# Parts of class and id names that mark what stands beside a page's text. A name counts if all its
+# other parts only say where or what kind: "left-sidebar" is a sidebar, "has-sidebar" is not.
 NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|login"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|widget|footer|header|masthead|topbar|toolbar|comments?|replies|disqus|share|sharing|social|related|recommend\w*|pagination|pager)(?![a-z])"
+    r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|login"
+    r"|nav[a-z]*|menu|breadcrumbs?|sidebar|widget|footer|header|masthead|topbar|toolbar|comments?|replies|disqus|share|sharing|social|related|recommend[a-z]*|pagination|pager"
+)
+HEADERS = frozenset("header masthead".split())
+DETAILS = re.compile(
+    r"site|page|global|main|primary|secondary|left|right|top|bottom|upper|lower|first|last|inner|outer|sticky|fixed|floating|mobile|desktop|user|google|post|posts|entry|article|articles|blog|news|stories"
+    r"|area|section|wrapper|wrap|container|holder|box|block|bar|panel|column|col|row|slot|unit|list|items?|links?|buttons?|btn|icons?|toggle|form|thread|text|title|media|[a-z]?\d+(?:x\d+)?|"
 )
 ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 SPACE = re.compile(r"\s+")
 
 
+@lru_cache(maxsize=10_000)
+def _names_furniture(names: str, in_article: bool) -> bool:
+    """Whether one of the names in a class or id attribute is furniture; an article's header is not."""
+    for name in names.replace("_", "-").split():
+        parts = name.split("-")
+        marks = [bool(NAMES.fullmatch(part)) for part in parts]
+        if all(mark or DETAILS.fullmatch(part) for mark, part in zip(marks, parts, strict=True)):
+            if any(mark and not (in_article and part in HEADERS) for mark, part in zip(marks, parts, strict=True)):
+                return True
+    return False
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE or (tag == "header" and not in_article):
         return True
@@ -45,7 +64,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in ROLES):
             return True
-        if name in ("class", "id") and NAMES.search(value.replace("_", "-")):
+        if name in ("class", "id") and _names_furniture(value, in_article):
             return True
     return False
 
