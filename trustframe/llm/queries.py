@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustframe.llm import contamination, language, packing, page_text, quality, repeated_passages, token_files, toxicity
+from trustframe.llm import contamination, language, mixing, packing, page_text, quality, repeated_passages, search, token_files, toxicity
 from trustframe.llm import exact_copies as copies
 from trustframe.llm import near_copies as near
 from trustframe.llm.characters import some_labels
@@ -17,6 +17,7 @@ from trustframe.llm.tokens import read_vocabulary
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 LEAST_QUALITY = 0.3
+MIX_WEIGHTS = (5, 2, 1)  # of the sources in order, again and again
 
 
 def _vocabulary(name: str) -> str:
@@ -103,3 +104,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document stand in passages of the benchmark."""
     found = contamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.withColumn("items_sha256", F.sha2("items", 256)).drop("items")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), "item_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources by weight."""
+    weights = F.array(*map(F.lit, MIX_WEIGHTS))
+    mixed = mixing.mix(read_table(spark, folder, "documents"), lambda place: F.get(weights, place % len(MIX_WEIGHTS)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
