@@ -16,6 +16,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "UTC")
+        # keys and salt made up for the tests
+        .config("spark.trustframe.secret.deterministic", bytes(range(16)).hex())
+        .config("spark.trustframe.secret.randomized", bytes(range(16, 32)).hex())
+        .config("spark.trustframe.secret.salt", "made-up-salt")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -103,5 +103,12 @@ def canonical_text(c: Column, dt: T.DataType) -> Column:
     return c.cast("string")
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A SHA-256 of a whole row: equal for rows that are equal in every column, NULL equal to NULL."""
+    texts = [canonical_text(col(f.name), f.dataType) for f in df.schema.fields]
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.sha2(F.concat(*parts), 256)
+
+
 def as_double(c: Column) -> Column:
     return c.cast("double")

@@ -29,10 +29,8 @@ KEY_ID_CONF = {
 }
 # Columns that carry the keys inside a query.
 KEY_COLUMNS = {DETERMINISTIC: "__deterministic_key", RANDOMIZED: "__randomized_key"}
-# Publicly known demonstration keys (bytes 0..15 and 16..31), used only when the caller
-# configures none. They protect nothing; set real keys in the session for real releases.
-DEMO_KEYS = {DETERMINISTIC: bytes(range(16)), RANDOMIZED: bytes(range(16, 32))}
-DEMO_KEY_IDS = {DETERMINISTIC: "demo-deterministic", RANDOMIZED: "demo-randomized"}
+DEFAULT_KEY_IDS = {DETERMINISTIC: "deterministic-key", RANDOMIZED: "randomized-key"}
+SALT_CONF = "spark.trustframe.secret.salt"
 
 
 def _check_key(key: bytes) -> bytes:
@@ -41,36 +39,41 @@ def _check_key(key: bytes) -> bytes:
     return key
 
 
-def resolve_key(spark: SparkSession | None, kind: str, given: bytes | str | None = None) -> bytes:
-    """The key to use: the caller's, else the session's hex setting, else the demo key."""
-    if given is not None:
-        return _check_key(bytes.fromhex(given) if isinstance(given, str) else bytes(given))
-    if spark is not None:
-        conf = spark.conf.get(KEY_CONF[kind], None)
-        if conf:
-            return _check_key(bytes.fromhex(conf))
-    return DEMO_KEYS[kind]
+def resolve_key(spark: SparkSession, kind: str, given: bytes | str | None = None) -> bytes:
+    """The key to use: the caller's, else the session's hex setting. Without one nothing is encrypted."""
+    key = given if given is not None else spark.conf.get(KEY_CONF[kind], None)
+    if not key:
+        raise ValueError(f"no key for {kind} encryption: pass one or set {KEY_CONF[kind]}")
+    return _check_key(bytes.fromhex(key) if isinstance(key, str) else bytes(key))
 
 
-def resolve_key_id(spark: SparkSession | None, kind: str, given: str | None = None) -> str:
-    if given is not None:
-        return given
-    if spark is not None:
-        conf = spark.conf.get(KEY_ID_CONF[kind], None)
-        if conf:
-            return conf
-    return DEMO_KEY_IDS[kind]
+def release_keys(spark: SparkSession, deterministic_key=None, randomized_key=None) -> dict[str, bytes]:
+    """Both keys of a release."""
+    return {DETERMINISTIC: resolve_key(spark, DETERMINISTIC, deterministic_key), RANDOMIZED: resolve_key(spark, RANDOMIZED, randomized_key)}
+
+
+def resolve_salt(spark: SparkSession, given: str | None = None) -> str:
+    """The secret that stand-ins are derived with: the caller's, else the session's."""
+    salt = given or spark.conf.get(SALT_CONF, None)
+    if not salt:
+        raise ValueError(f"no salt for stand-ins: pass one or set {SALT_CONF}")
+    return salt
+
+
+def resolve_key_id(spark: SparkSession, kind: str, given: str | None = None) -> str:
+    """The name under which audit records mention a key."""
+    return given or spark.conf.get(KEY_ID_CONF[kind], None) or DEFAULT_KEY_IDS[kind]
 
 
 def with_keys(df: DataFrame, keys: dict[str, bytes]) -> DataFrame:
     """Add each key as a column, from a table of one row that every task gets.
 
-    A literal key would be printed with the query plan and end up in event logs; the content of
-    a table is not.
+    ``keys`` are named by kind, or by the column to add. A literal key would be printed with the query plan
+    and end up in event logs; the content of a table is not.
     """
-    kinds = sorted(keys)
+    names = sorted(keys)
     row = df.sparkSession.createDataFrame(
-        [tuple(bytearray(_check_key(keys[k])) for k in kinds)], ", ".join(f"{KEY_COLUMNS[k]} binary" for k in kinds)
+        [tuple(bytearray(_check_key(keys[k])) for k in names)], ", ".join(f"{KEY_COLUMNS.get(k, k)} binary" for k in names)
     )
     return df.crossJoin(F.broadcast(row))
 

@@ -3,8 +3,8 @@
 A window ``count(*) OVER (PARTITION BY key)`` puts every row of a key in one task, and
 adaptive execution does not split a skewed window. Instead the key counts are computed
 with partial aggregation (a hot key becomes one row per partition before the shuffle),
-only the keys that matter are kept, and they are joined back. Spark broadcasts them if their
-measured size allows it; otherwise it splits the partitions in which a hot key lies.
+only the keys that matter are kept, and they are joined back by ``join_groups``. Spark broadcasts
+them if their measured size allows it; otherwise it splits the partitions in which a hot key lies.
 
 Keys are wrapped in a struct, so NULL key parts group and match like any other value.
 """
@@ -24,6 +24,18 @@ def entity_key(columns: list[str]):
     return F.struct(*[col(c).alias(f"k{i}") for i, c in enumerate(columns)])
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` with ``groups`` that were aggregated by the same ``key``.
+
+    Groups lie where their key's hash put them, and a join on the key alone would use that order. Spark can't
+    split a hot key then. With a hash of the key as a second join column both sides are shuffled for
+    this join, the rows of a hot key spread over several tasks, and only the few groups are moved once more.
+    """
+    spread = "__spread"
+    rows, groups = (side.withColumn(spread, F.xxhash64(key)) for side in (rows, groups))
+    return rows.join(groups, [key, spread], how).drop(spread)
+
+
 def key_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """(__key, k): rows per distinct key."""
     return df.groupBy(entity_key(columns).alias(KEY)).agg(F.count(F.lit(1)).alias("k"))
@@ -36,7 +48,7 @@ def with_group_size(df: DataFrame, columns: list[str], name: str = "group_size",
     if only_repeated:
         counts = counts.where(F.col("k") > 1)
     keyed = df.withColumn(KEY, entity_key(columns))
-    joined = keyed.join(counts.withColumnRenamed("k", name), KEY, "inner" if only_repeated else "left")
+    joined = join_groups(keyed, counts.withColumnRenamed("k", name), KEY, "inner" if only_repeated else "left")
     return joined.drop(KEY)
 
 
@@ -47,7 +59,7 @@ def flag_repeated(df: DataFrame, columns: list[str], name: str, null_passes: boo
     """
     repeated = key_counts(df, columns).where(F.col("k") > 1).select(KEY, F.lit(True).alias(name))
     keyed = df.withColumn(KEY, entity_key(columns))
-    joined = keyed.join(repeated, KEY, "left")
+    joined = join_groups(keyed, repeated, KEY)
     flag = F.coalesce(F.col(name), F.lit(False))
     if null_passes:
         nulls = None
@@ -63,5 +75,5 @@ def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str
     keys = parent.select(col(parent_column).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
     keys = keys.withColumn(name, F.lit(True))
     keyed = df.withColumn(KEY, col(column).cast(parent.schema[parent_column].dataType))
-    joined = keyed.join(keys, KEY, "left")
+    joined = join_groups(keyed, keys, KEY)
     return joined.drop(KEY).withColumn(name, F.coalesce(F.col(name), F.lit(False)))

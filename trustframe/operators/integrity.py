@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trustframe.functions.columns import canonical_text, col, resolve
+from trustframe.functions.columns import canonical_text, col, is_numeric, resolve
 from trustframe.functions.scores import pct
 
 
@@ -78,25 +78,34 @@ def resolvable(fks: list[ForeignKey], tables: dict[str, DataFrame]) -> list[tupl
     return out
 
 
-def _key_text(df: DataFrame, name: str):
-    return canonical_text(col(name), df.schema[name].dataType)
+def key_text(df: DataFrame, name: str, other: T.DataType) -> Column:
+    """A key as text that is equal for equal values, also if the column it is compared with has another type.
+
+    Numbers of different types, or a number and a text, are compared as numbers: 5.00 is 5.
+    """
+    own = df.schema[name].dataType
+    text = canonical_text(col(name), own)
+    if own == other or not (is_numeric(own) or is_numeric(other)):
+        return text
+    number = F.regexp_replace(col(name).try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    return F.coalesce(number, text)
 
 
 def key_match_counts(tables: dict[str, DataFrame], fks: list[ForeignKey]) -> DataFrame:
     """(fk_id, key, k, matched): child rows k per non-NULL key and whether a parent has it."""
     usable = resolvable(fks, tables)
     child_parts = []
-    by_child: dict[str, list[tuple[ForeignKey, str]]] = {}
-    for fk, cc, _ in usable:
-        by_child.setdefault(fk.child_table, []).append((fk, cc))
+    by_child: dict[str, list[tuple[ForeignKey, str, T.DataType]]] = {}
+    for fk, cc, pc in usable:
+        by_child.setdefault(fk.child_table, []).append((fk, cc, tables[fk.parent_table].schema[pc].dataType))
     for table, items in by_child.items():
         df = tables[table]
-        structs = [F.struct(F.lit(fk.fk_id).alias("fk_id"), _key_text(df, cc).alias("key")) for fk, cc in items]
+        structs = [F.struct(F.lit(fk.fk_id).alias("fk_id"), key_text(df, cc, parent).alias("key")) for fk, cc, parent in items]
         child_parts.append(df.select(F.inline(F.array(*structs))))
     parent_parts = []
-    for fk, _, pc in usable:
-        pdf = tables[fk.parent_table]
-        parent_parts.append(pdf.select(F.lit(fk.fk_id).alias("fk_id"), _key_text(pdf, pc).alias("key")))
+    for fk, cc, pc in usable:
+        pdf, child_type = tables[fk.parent_table], tables[fk.child_table].schema[cc].dataType
+        parent_parts.append(pdf.select(F.lit(fk.fk_id).alias("fk_id"), key_text(pdf, pc, child_type).alias("key")))
     if not child_parts:
         return None
     child = child_parts[0]

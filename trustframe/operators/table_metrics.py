@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustframe.functions.columns import col
+from trustframe.functions.columns import col, row_hash
 from trustframe.functions.scores import pct, round_half_up
 
 
@@ -33,36 +35,25 @@ def completeness(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def row_uniqueness(df: DataFrame, table_name: str) -> DataFrame:
-    """One row: total_rows and distinct_rows, rows equal in every column being one.
-
-    Grouping by every column treats NULL as equal to NULL; identical copies collapse in
-    the map-side partial aggregation before the shuffle.
-    """
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("k"))
-    return groups.agg(
-        F.count(F.lit(1)).alias("distinct_rows"), F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("total_rows")
-    ).select(F.lit(table_name).alias("table_name"), "total_rows", "distinct_rows")
+    """One row: total_rows and distinct_rows, rows equal in every column being one."""
+    return row_profile(df, table_name).select("table_name", "total_rows", "distinct_rows")
 
 
 def row_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row with total_rows, distinct_rows, null_cells and cells, from one grouping.
 
-    Rows are grouped by every column (NULL equal to NULL, so identical copies collapse in
-    the map-side partial aggregation); the NULL cells of each distinct row, times its
-    copies, give the table's NULL cells without a second scan.
+    Only a hash of each row and its number of NULL cells are shuffled, and identical copies collapse
+    in the map-side partial aggregation before that.
     """
     k = len(df.columns)
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__k"))
-    nulls_in_row = None
-    for c in df.columns:
-        term = F.when(col(c).isNull(), F.lit(1)).otherwise(F.lit(0))
-        nulls_in_row = term if nulls_in_row is None else nulls_in_row + term
-    agg = groups.agg(
+    nulls = reduce(lambda a, b: a + b, [col(c).isNull().cast("int") for c in df.columns])
+    groups = df.select(row_hash(df).alias("__row"), nulls.alias("__nulls")).groupBy("__row")
+    groups = groups.agg(F.count(F.lit(1)).alias("__k"), F.sum("__nulls").alias("__nulls"))
+    return groups.agg(
         F.coalesce(F.sum("__k"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        F.coalesce(F.sum(F.col("__k") * nulls_in_row), F.lit(0)).cast("long").alias("null_cells"),
-    )
-    return agg.select(
+        F.coalesce(F.sum("__nulls"), F.lit(0)).cast("long").alias("null_cells"),
+    ).select(
         F.lit(table_name).alias("table_name"),
         "total_rows",
         "distinct_rows",
@@ -72,16 +63,17 @@ def row_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def entity_counts(df: DataFrame, key_columns: list[str]) -> DataFrame:
-    """One row: entities, repeated_entities (groups of more than one row), single_entities,
+def entity_counts(df: DataFrame, key_columns: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """One row, or one for each group ``by``: entities, repeated_entities (groups of more than one row), single_entities,
     and their shares of all entities rounded half up to 2 decimals."""
-    groups = df.groupBy(*[col(c) for c in key_columns]).agg(F.count(F.lit(1)).alias("k"))
-    agg = groups.agg(
+    groups = df.groupBy(*by, *[col(c).alias(f"__e{i}") for i, c in enumerate(key_columns)]).agg(F.count(F.lit(1)).alias("k"))
+    agg = groups.groupBy(*by).agg(
         F.count(F.lit(1)).alias("entities"),
         F.count_if(F.col("k") > 1).alias("repeated_entities"),
         F.count_if(F.col("k") == 1).alias("single_entities"),
     )
     return agg.select(
+        *by,
         F.col("entities").cast("long").alias("entities"),
         F.col("repeated_entities").cast("long").alias("repeated_entities"),
         F.col("single_entities").cast("long").alias("single_entities"),

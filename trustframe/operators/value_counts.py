@@ -19,8 +19,9 @@ from trustframe.functions.columns import canonical_text, col, is_groupable
 from trustframe.operators.column_metrics import union_all
 
 
-def unpivot_values(df: DataFrame, columns: list[str], first: int = 0) -> DataFrame | None:
+def unpivot_values(df: DataFrame, columns: list[str], first: int = 0, keep: list[str] | None = None) -> DataFrame | None:
     """Rows of (c, v): the column's number, counted from ``first``, and each value as canonical text.
+    The columns ``keep`` come before them.
 
     Columns that can't be grouped are left out but keep their number; None if no column is left.
     """
@@ -30,7 +31,7 @@ def unpivot_values(df: DataFrame, columns: list[str], first: int = 0) -> DataFra
         for i, name in enumerate(columns, first)
         if is_groupable(types[name])
     ]
-    return df.select(F.inline(F.array(*structs))) if structs else None
+    return df.select(*(keep or []), F.inline(F.array(*structs))) if structs else None
 
 
 def numbered_values(sources: list[tuple[str, DataFrame, list[str]]]) -> tuple[DataFrame, DataFrame]:
@@ -48,6 +49,18 @@ def numbered_values(sources: list[tuple[str, DataFrame, list[str]]]) -> tuple[Da
     return stacked, spark.createDataFrame(names, "c int, table_name string, column_name string")
 
 
+def fold_values(values: DataFrame, by: list[str]) -> DataFrame:
+    """Per group ``by`` of ``values`` (..., v): distinct and repeated values, as ``distinct_and_duplicates`` names them."""
+    repeated = F.when(F.col("k") > 1, F.col("k"))
+    return values.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("k")).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("distinct_count"),
+        F.count("v").alias("distinct_non_null"),
+        F.coalesce(F.sum(repeated), F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), repeated)), F.lit(0)).cast("long").alias("repeated_null_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("k"))), F.lit(0)).cast("long").alias("non_null_rows"),
+    )
+
+
 def distinct_and_duplicates(sources: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
     """Per (table_name, column_name):
 
@@ -58,14 +71,4 @@ def distinct_and_duplicates(sources: list[tuple[str, DataFrame, list[str]]]) ->
     * ``non_null_rows``: rows holding a non-NULL value.
     """
     values, names = numbered_values(sources)
-    sizes = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("k"))
-    totals = sizes.groupBy("c").agg(
-        F.count(F.lit(1)).alias("distinct_count"),
-        F.count("v").alias("distinct_non_null"),
-        F.coalesce(F.sum(F.when(F.col("k") > 1, F.col("k"))), F.lit(0)).cast("long").alias("duplicate_rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull() & (F.col("k") > 1), F.col("k"))), F.lit(0))
-        .cast("long")
-        .alias("repeated_null_rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("k"))), F.lit(0)).cast("long").alias("non_null_rows"),
-    )
-    return totals.join(F.broadcast(names), "c").drop("c")  # one row per column on both sides
+    return fold_values(values, ["c"]).join(F.broadcast(names), "c").drop("c")  # one row per column on both sides

@@ -9,6 +9,7 @@ policy rows (one per column) are brought to the driver to build the expressions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from trustframe.sources.warehouse import (
     read_warehouse,
 )
 
-DEFAULT_SALT = "release-salt"
 DEFAULT_RUN = dt.datetime(2025, 2, 1, 0, 0, 0)
 
 
@@ -78,13 +78,6 @@ def release_frame(df: DataFrame, rules: dict[str, tuple], keys: dict, salt: str)
     return crypto.with_keys(df, keys).select(*out)
 
 
-def _keys(spark, deterministic_key, randomized_key) -> dict:
-    return {
-        crypto.DETERMINISTIC: crypto.resolve_key(spark, crypto.DETERMINISTIC, deterministic_key),
-        crypto.RANDOMIZED: crypto.resolve_key(spark, crypto.RANDOMIZED, randomized_key),
-    }
-
-
 def _key_ids(spark) -> dict:
     return {k: crypto.resolve_key_id(spark, k) for k in (crypto.DETERMINISTIC, crypto.RANDOMIZED)}
 
@@ -109,9 +102,10 @@ def governed_release(
     table: str = "DIM_CUSTOMER",
     deterministic_key: bytes | None = None,
     randomized_key: bytes | None = None,
-    salt: str = DEFAULT_SALT,
+    salt: str | None = None,
     run_ts: dt.datetime = DEFAULT_RUN,
     output_dir: str | None = None,
+    prepare: Callable[[DataFrame, list], DataFrame] | None = None,
 ) -> DataFrame:
     """Release one table to one user.
 
@@ -119,7 +113,8 @@ def governed_release(
     read the table: its columns are those of the catalog, as text. An allowed release is written under user, table and run date, its encrypted columns
     are appended to the encryption audit (key identifiers only), and its column profile
     and scorecard are written with minima and maxima of treated columns blanked.
-    Returns the written release.
+    ``prepare`` may change the table's rows before its columns are treated; it gets the table and the policy
+    of its columns. Returns the written release.
     """
     name = table.strip().upper()
     catalog, tags, grants, policy = _control(spark, warehouse_dir)
@@ -133,8 +128,8 @@ def governed_release(
     )
     policy_rows = prules.collect()
     rules = _rules_for(policy_rows)
-    keys = _keys(spark, deterministic_key, randomized_key)
-    released = release_frame(source, rules, keys, salt)
+    keys = crypto.release_keys(spark, deterministic_key, randomized_key)
+    released = release_frame(source if prepare is None else prepare(source, policy_rows), rules, keys, crypto.resolve_salt(spark, salt))
     root = sinks.output_root(spark, output_dir)
     written = write_release(spark, released, root, user, name, run_ts)
     audit_frame(prules, "warehouse", run_ts, _key_ids(spark)).write.mode("append").parquet(f"{root}/encryption_audit")
@@ -188,7 +183,7 @@ def release_profile_redaction(
     table: str = "DIM_CUSTOMER",
     deterministic_key: bytes | None = None,
     randomized_key: bytes | None = None,
-    salt: str = DEFAULT_SALT,
+    salt: str | None = None,
 ) -> DataFrame:
     """Profile a released table for its recipient without exposing raw extremes of
     treated columns. Computed over the released rows, not the source."""
@@ -201,7 +196,8 @@ def release_profile_redaction(
         (F.col("user_name") == user) & (F.col("table_name") == name)
     ).collect()
     source = read_table(spark, warehouse_dir, table)
-    released = release_frame(source, _rules_for(policy_rows), _keys(spark, deterministic_key, randomized_key), salt)
+    keys, salt = crypto.release_keys(spark, deterministic_key, randomized_key), crypto.resolve_salt(spark, salt)
+    released = release_frame(source, _rules_for(policy_rows), keys, salt)
     return redacted_profile(spark, catalog, tags, name, released, [r.column_name for r in policy_rows if r.treated])
 
 
@@ -210,7 +206,7 @@ def release_all_users(
     warehouse_dir: str,
     deterministic_key: bytes | None = None,
     randomized_key: bytes | None = None,
-    salt: str = DEFAULT_SALT,
+    salt: str | None = None,
     run_ts: dt.datetime = DEFAULT_RUN,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -227,7 +223,7 @@ def release_all_users(
     for r in policy_rows:
         by_pair.setdefault((r.user_name, r.table_name), []).append(r)
     tables = read_warehouse(spark, warehouse_dir, sorted({t for _, t in by_pair}))
-    keys = _keys(spark, deterministic_key, randomized_key)
+    keys, salt = crypto.release_keys(spark, deterministic_key, randomized_key), crypto.resolve_salt(spark, salt)
     root = sinks.output_root(spark, output_dir)
     summaries = []
     for (user, name), rows in sorted(by_pair.items()):
@@ -282,9 +278,9 @@ def mask_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     )
 
 
-def pseudonymize_columns(spark: SparkSession, warehouse_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+def pseudonymize_columns(spark: SparkSession, warehouse_dir: str, salt: str | None = None) -> DataFrame:
     """Repeatable stand-ins for customer names, e-mail addresses and phones."""
-    df = _customer(spark, warehouse_dir)
+    df, salt = _customer(spark, warehouse_dir), crypto.resolve_salt(spark, salt)
     first = col(resolve(df, "FIRSTNAME"))
     last = col(resolve(df, "LASTNAME"))
     full = F.when(first.isNull() & last.isNull(), F.lit(None)).otherwise(F.concat_ws(" ", first, last))

@@ -83,3 +83,36 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     is only sensible for small outputs such as a data dictionary."""
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the session's checkpoint folder and read it back.
+
+    This cuts the lineage: row ids and sampled range borders are fixed once written, and a
+    lost executor costs a reread instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(checkpoint_root(spark), name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def rewrite(spark: SparkSession, path: str, change, partition_by: tuple[str, ...] = ()) -> None:
+    """Replace the Parquet table at ``path`` by ``change`` of it.
+
+    The new rows are written in full to a folder beside it first, so that they don't depend on files that
+    are being replaced. If replacing them fails, the folder stays and holds the whole new table.
+    """
+    stage = fresh_folder(path.rstrip("/").rpartition("/")[0], "rewriting")
+    change(spark.read.parquet(path)).write.partitionBy(*partition_by).parquet(stage)
+    new = spark.read.parquet(stage)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(stage)  # made above
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern such as ``/data/releases/user=*``, in order; none if there are none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(f.getPath().toString() for f in found if f.isDirectory())

@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustframe.functions.columns import col, resolve
+from trustframe.functions import crypto
+from trustframe.functions.columns import col, resolve, row_hash
 from trustframe.functions.predicates import non_negative, not_null, pattern_consistent
 from trustframe.plans.access import access_frame, policy_frame
-from trustframe.plans.release import DEFAULT_SALT, _keys, release_frame
+from trustframe.plans.release import release_frame
 from trustframe.plans.table_reports import LATE_HOURS, delay_hours
 from trustframe.sources import sinks
 from trustframe.sources.warehouse import (
@@ -113,7 +114,7 @@ def streaming_release(
     table: str = FACT,
     deterministic_key: bytes | None = None,
     randomized_key: bytes | None = None,
-    salt: str = DEFAULT_SALT,
+    salt: str | None = None,
     checkpoint_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -132,7 +133,7 @@ def streaming_release(
         (F.col("user_name") == user) & (F.col("table_name") == name)
     ).collect()
     rules = {r.column_name: (r.method, r.argument, r.tag) for r in rows}
-    released = release_frame(stream, rules, _keys(spark, deterministic_key, randomized_key), salt)
+    released = release_frame(stream, rules, crypto.release_keys(spark, deterministic_key, randomized_key), crypto.resolve_salt(spark, salt))
     if not decision or not decision[0].allowed:
         return spark.createDataFrame([], released.schema)
     ck, out = _folders(spark, f"stream_release_{user}_{name}", checkpoint_dir, output_dir)
@@ -173,8 +174,7 @@ def streaming_exact_dedup(
     in the state store, so a copy arriving in a later batch or after a restart is still dropped."""
     ck, out = _folders(spark, "stream_dedup", checkpoint_dir, output_dir)
     s = fact_stream(spark, warehouse_dir)
-    row = F.sha2(F.to_json(F.struct(*[col(c) for c in s.columns]), {"ignoreNullFields": "false"}), 256)
-    _append_to_files(s.withColumn("__row", row).dropDuplicates(["__row"]).drop("__row"), ck, out)
+    _append_to_files(s.withColumn("__row", row_hash(s)).dropDuplicates(["__row"]).drop("__row"), ck, out)
     return spark.read.parquet(out).select(*s.columns)
 
 
@@ -189,10 +189,9 @@ def streaming_duplicate_lines(
     ck, out = _folders(spark, "stream_dup_lines", checkpoint_dir, output_dir)
     s = fact_stream(spark, warehouse_dir)
     son, sln = resolve(s, "SALESORDERNUMBER"), resolve(s, "SALESORDERLINENUMBER")
-    row_hash = F.sha2(F.to_json(F.struct(*[col(c) for c in s.columns]), {"ignoreNullFields": "false"}), 256)
     agg = s.groupBy(col(son).alias("salesordernumber"), col(sln).alias("salesorderlinenumber")).agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.collect_set(row_hash).alias("versions"),
+        F.collect_set(row_hash(s)).alias("versions"),
         F.collect_set(col(resolve(s, "REVISIONNUMBER"))).alias("revisions"),
         F.min(col(resolve(s, "LOADED_AT"))).alias("first_loaded_at"),
         F.max(col(resolve(s, "LOADED_AT"))).alias("last_loaded_at"),
