@@ -12,6 +12,8 @@ blocks everyone gets in any case; only the few quotients between them are ranked
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from trustframe.llm.tables import running_start, written
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 8
 MOST_REPEATS = 3
-SHARD_DOCUMENTS = 1_000_000
+SHARD_DOCUMENTS = 1_000  # at least
 
 
 def equal_weights(place: Column) -> Column:
@@ -90,12 +92,13 @@ def mix(docs: DataFrame, weight=equal_weights, seed: int = 0) -> DataFrame:
     Other columns are ignored; an empty table gives no rows. Returns per row: doc_id, size,
     source, source_size, target (words wanted of its source) and taken (words taken of it).
 
-    A source is cut into one shard for each million documents of the table, so a source that holds most
-    rows spreads over many tasks.
+    Sources are cut into shards, so one that holds most rows spreads over many tasks. A shard's documents and
+    the list of shards both grow with the square root of the table.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")), "mix-sizes")
-    shards = rows.count() // SHARD_DOCUMENTS + 1
+    n = rows.count()
+    shards = n // max(SHARD_DOCUMENTS, math.isqrt(n)) + 1
     draw = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.lit(-1)))
     rows = rows.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).withColumn("draw", draw)
     rows = rows.withColumn("shard", F.pmod(F.xxhash64(F.lit(1), "draw"), F.lit(shards)))

@@ -7,7 +7,9 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trustframe.sources.sinks import checkpoint_root, fresh_folder
+from trustframe.sources.sinks import written
+
+__all__ = ["batches", "read_table", "running_start", "text_key", "written"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,18 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the session's checkpoint folder and read it back.
-
-    This cuts the lineage: row ids and sampled range borders are fixed once written, and a
-    lost executor costs a reread instead of a recomputation.
-    """
-    spark = df.sparkSession
-    path = fresh_folder(checkpoint_root(spark), name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_key(text: Column) -> Column:
     """128 bits that stand for a text, so that equal texts are examined once; null is empty."""
     text = F.coalesce(text, F.lit(""))
