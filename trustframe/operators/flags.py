@@ -24,16 +24,16 @@ def entity_key(columns: list[str]):
     return F.struct(*[col(c).alias(f"k{i}") for i, c in enumerate(columns)])
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` with ``groups`` that were aggregated by the same ``key``.
+def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` with ``groups`` that were aggregated by the same ``key`` column or columns.
 
     Groups lie where their key's hash put them, and a join on the key alone would use that order. Spark can't
     split a hot key then. With a hash of the key as a second join column both sides are shuffled for
     this join, the rows of a hot key spread over several tasks, and only the few groups are moved once more.
     """
-    spread = "__spread"
-    rows, groups = (side.withColumn(spread, F.xxhash64(key)) for side in (rows, groups))
-    return rows.join(groups, [key, spread], how).drop(spread)
+    keys, spread = [key] if isinstance(key, str) else key, "__spread"
+    rows, groups = (side.withColumn(spread, F.xxhash64(*keys)) for side in (rows, groups))
+    return rows.join(groups, [*keys, spread], how).drop(spread)
 
 
 def key_counts(df: DataFrame, columns: list[str]) -> DataFrame:
