@@ -10,9 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from trustframe.llm import contamination, exact_copies, language, near_copies, packing, page_text
-from trustframe.llm import quality, repeated_passages, token_files, toxicity
+from trustframe.llm import quality, repeated_passages, stages, token_files, toxicity
 from trustframe.llm.tables import written
 from trustframe.llm.tokens import encoder, read_vocabulary
 
@@ -246,7 +245,7 @@ def test_pipeline_drops_what_counts_as_toxic(spark, monkeypatch, tmp_path, score
     spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     model = toxicity.ToxicityModel(np.zeros(1 << toxicity.BITS), float(np.log(score / (1 - score))))
     monkeypatch.setattr(toxicity, "learn_toxicity", lambda labelled: model)
-    assert corpus_pipeline.drop_toxic(spark, docs(spark, ["one text", "another"]), str(tmp_path)).count() == staying
+    assert stages.drop_toxic(spark, docs(spark, ["one text", "another"]), str(tmp_path)).count() == staying
 
 
 def test_quality_on_held_out_texts():

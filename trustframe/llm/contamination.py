@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustframe.llm.tables import text_key, written
+from trustframe.operators.flags import join_groups
 
 SPAN = 13  # words that count as a shared passage; a shorter item counts as a whole
 GRAM = 5
@@ -111,7 +112,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     counted, found = shared_passages(docs.select("doc_id", "text"), benchmark)
     none = {"n_hit": 0, "n_items": 0, "items": ""}
-    rows = counted.join(found, "text_key", "left").fillna(none).drop("text_key")
+    rows = join_groups(counted, found, "text_key").fillna(none).drop("text_key")
     return rows.withColumn("contaminated", (F.col("n_hit") > 0) & (LEAST_SHARE * F.col("n_hit") >= F.col("n_words")))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustframe.llm.tables import text_key, written
+from trustframe.operators.flags import join_groups
 
 PRIME = (1 << 128) - 159  # the largest prime below 2**128
 CHUNK = 1 << 15
@@ -70,7 +71,7 @@ def _differing(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """
     key = ["fingerprint", "n_bytes"]
     shared = rows.groupBy(*key).agg(F.count("*").alias("n")).filter("n > 1").select(*key)
-    wanted = rows.join(shared, key, "left_semi").select(F.coalesce("doc_id", F.lit(-1)).alias("wanted_id")).distinct()
+    wanted = join_groups(rows, shared, key, "left_semi").select(F.coalesce("doc_id", F.lit(-1)).alias("wanted_id")).distinct()
     again = docs.join(wanted, F.coalesce("doc_id", F.lit(-1)) == F.col("wanted_id"), "left_semi")
     chunks = again.select("text").mapInPandas(_chunks, "fingerprint binary, n_bytes long, place int, chunk binary")
     compared = chunks.groupBy(*key, "place").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
@@ -97,7 +98,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     )
     order = F.struct((-F.col("n_chars")).alias("c"), F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("id"), F.col("row").alias("row"))
     groups = rows.groupBy(*key).agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
-    return rows.join(groups, key).select(
+    return join_groups(rows, groups, key, "inner").select(
         "doc_id", F.col("best.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", "n_chars", "a", "b",
     )

@@ -92,8 +92,9 @@ def fit(texts: list[str], languages: np.ndarray, k: int = CENTROIDS) -> Language
 
 
 def learn_languages(docs: DataFrame, most: int = MOST_LESSONS) -> LanguageModel:
-    """Learn from the rows of ``docs`` (text, lang) that have a language, ``most`` of them at most."""
-    rows = lessons(docs, "lang", most)
+    """Learn from the rows of ``docs`` (text, lang) that have a language, ``most`` of them at most,
+    as many for each language."""
+    rows = lessons(docs, "lang", most, for_each=True)
     return fit(rows["text"].tolist(), rows["lang"].to_numpy(object))
 
 

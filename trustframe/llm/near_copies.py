@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType
 
 from trustframe.llm.hashing import mix, shingle_hashes
 from trustframe.llm.tables import batches, text_key, written
+from trustframe.operators.flags import join_groups
 from trustframe.operators.graph import components
 
 LEAST_SIMILARITY = 0.8
@@ -247,6 +248,6 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     group_of = group_of.select("text_key", F.coalesce("root", "id").alias("group"))
     grouped = rows.drop("bands").join(group_of, "text_key", "left").withColumn("group", F.coalesce("group", "row"))
     groups = grouped.groupBy("group").agg(first, F.count("*").alias("group_size"))
-    return grouped.join(groups, "group").select(
+    return join_groups(grouped, groups, "group", "inner").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "a", "b"
     )

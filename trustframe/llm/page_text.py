@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,33 +117,51 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
     return lines
 
 
+def _shared_before(a: list, b: list) -> np.ndarray:
+    """For each place in ``b``, the length of the longest common subsequence of ``a`` and what is before it.
+
+    A whole row of the usual table is one large integer, with a 0 where the length grows.
+    """
+    places = {}
+    for j, x in enumerate(b):
+        places.setdefault(x, bytearray(len(b) // 8 + 1))[j >> 3] |= 1 << (j & 7)
+    places = {x: int.from_bytes(bits, "little") for x, bits in places.items()}
+    full = row = (1 << len(b)) - 1
+    for x in a:
+        hit = row & places.get(x, 0)
+        row = (row + hit | row - hit) & full
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(b)]
+    return np.concatenate([[0], np.cumsum(1 - bits.astype(np.int64))])
+
+
+def _align(a: list, b: list, i: int, j: int, found: list[tuple[int, int]]) -> None:
+    """Add the places, from ``i`` and ``j`` on, of a longest common subsequence to ``found``.
+
+    ``a`` is halved where ``b`` can be divided without loss, so memory grows with the number of lines only.
+    """
+    same = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    found += [(i + k, j + k) for k in range(same)]
+    a, b, i, j = a[same:], b[same:], i + same, j + same
+    if not a or not b:
+        return
+    if len(a) == 1:
+        if a[0] in b:
+            found.append((i, j + b.index(a[0])))
+        return
+    half = len(a) // 2
+    cut = int(np.argmax(_shared_before(a[:half], b) + _shared_before(a[half:][::-1], b[::-1])[::-1]))
+    _align(a[:half], b[:cut], i, j, found)
+    _align(a[half:], b[cut:], i + half, j + cut, found)
+
+
 def shared_lines(a: list[str], b: list[str]) -> tuple[set[int], set[int]]:
     """Places in ``a`` and in ``b`` of their longest common subsequence of lines."""
     common = set(a) & set(b)
     left = [i for i, x in enumerate(a) if x in common]
     right = [i for i, x in enumerate(b) if x in common]
-    in_a, in_b = set(), set()
-    while left and right and a[left[0]] == b[right[0]]:
-        in_a.add(left.pop(0))
-        in_b.add(right.pop(0))
-    if not left or not right:
-        return in_a, in_b
-    length = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left) - 1, -1, -1):
-        for j in range(len(right) - 1, -1, -1):
-            same = a[left[i]] == b[right[j]]
-            length[i][j] = length[i + 1][j + 1] + 1 if same else max(length[i + 1][j], length[i][j + 1])
-    i = j = 0
-    while i < len(left) and j < len(right):
-        if a[left[i]] == b[right[j]]:
-            in_a.add(left[i])
-            in_b.add(right[j])
-            i, j = i + 1, j + 1
-        elif length[i + 1][j] >= length[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return in_a, in_b
+    found = []
+    _align([a[i] for i in left], [b[j] for j in right], 0, 0, found)
+    return {left[i] for i, _ in found}, {right[j] for _, j in found}
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,11 +186,10 @@ def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             if last:
                 if last[0] == host:
-                    mine, yours = ([x if not inside else "" for x, inside in p[1]] for p in (last, now))
-                    if any(mine) and any(yours):
-                        a, b = shared_lines(mine, yours)
-                        last[2].update(a)
-                        now[2].update(b)
+                    mine, yours = ([i for i, (_, inside) in enumerate(p[1]) if not inside] for p in (last, now))
+                    a, b = shared_lines([last[1][i][0] for i in mine], [now[1][i][0] for i in yours])
+                    last[2].update(mine[i] for i in a)
+                    now[2].update(yours[i] for i in b)
                 done += results(last)
             last = now
         yield from frames_of(done)

@@ -67,7 +67,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere too."""
     found = repeated_passages.without_repeats(read_table(spark, folder, "documents"))
-    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    text = F.make_valid_utf8(F.col("kept").cast("string"))  # a cut may fall within a character
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).withColumn("text", text).drop("kept")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

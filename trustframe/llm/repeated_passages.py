@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from trustframe.llm.hashing import WindowHashes, mix
 from trustframe.llm.tables import batches, text_key, written
+from trustframe.operators.flags import join_groups
 
 LENGTH = 400
 HEAD = 145
@@ -181,7 +182,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     starts = around.join(spans, ["a", "b", "at"]).select("a", "b", "at", "near", "far", "around", "open")
     starts = written(starts.mapInPandas(_starts, "a long, b long, at int, distance int, alone boolean, passage long"), "open-starts")
     passages = starts.groupBy("passage").agg(F.count("*").alias("n")).filter("n > 1").select("passage")
-    single = starts.filter("alone").join(passages, "passage", "left_semi")
+    single = join_groups(starts.filter("alone"), passages, "passage", "left_semi")
     return settled.unionAll(_ranges(single.select("a", "b", "at", F.col("distance").alias("near"), F.col("distance").alias("far"))))
 
 
@@ -218,6 +219,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "k.a", "k.b", "text")
     found = repeated_starts(rows.select("a", "b", "text")).distinct()
     found = found.groupBy("a", "b").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return rows.join(found, ["a", "b"], "left").select("doc_id", "text", "ranges").mapInPandas(
+    return join_groups(rows, found, ["a", "b"]).select("doc_id", "text", "ranges").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
