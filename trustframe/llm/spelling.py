@@ -25,7 +25,7 @@ LETTERS = np.array([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)], np.uin
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
 WEIGHT = 2  # a word is a variant of another that is so many times as frequent
-MOST_COUNTED = 250_000  # different words that a task counts before it hands them on
+MOST_COUNTED = 100_000  # different words that a task counts before it hands them on
 
 VALUES = mix(np.arange(1000, 1256, dtype=np.uint64)) | np.uint64(1)
 KEYS_IN_BLOCK = 2.5  # words for each 64 bits of a filter: about one wrong edit in a thousand passes
