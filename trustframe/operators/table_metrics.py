@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustframe.functions.columns import col, row_hash
+from trustframe.functions.columns import col
 from trustframe.functions.scores import pct, round_half_up
 
 
@@ -47,7 +47,10 @@ def row_profile(df: DataFrame, table_name: str) -> DataFrame:
     """
     k = len(df.columns)
     nulls = reduce(lambda a, b: a + b, [col(c).isNull().cast("int") for c in df.columns])
-    groups = df.select(row_hash(df).alias("__row"), nulls.alias("__nulls")).groupBy("__row")
+    # A hash skips NULLs, so each column is followed by whether it is one; two hashes make 128 bits.
+    values = [x for c in df.columns for x in (col(c), col(c).isNull())]
+    hashed = df.select(F.xxhash64(*values).alias("__a"), F.xxhash64(F.lit(1), *values).alias("__b"), nulls.alias("__nulls"))
+    groups = hashed.groupBy("__a", "__b")
     groups = groups.agg(F.count(F.lit(1)).alias("__k"), F.sum("__nulls").alias("__nulls"))
     return groups.agg(
         F.coalesce(F.sum("__k"), F.lit(0)).cast("long").alias("total_rows"),
