@@ -87,10 +87,8 @@ def test_near_copies(spark, odd_texts):
     assert all(r.group_size == group.count(group[r.doc_id]) and r.kept == (r.doc_id == r.keep_id) for r in found)
 
 
-@pytest.mark.parametrize("texts_in_part", [400, 7])
-def test_families_of_one_template_are_told_apart(spark, monkeypatch, texts_in_part):
+def test_families_of_one_template_are_told_apart(spark):
     """The two texts of a family are 0.82 alike, and 0.78 at most to the other families in their buckets."""
-    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", texts_in_part)
     template, texts = prose(70, 404, 10**6).split(), []
     for family in range(60):
         for member in range(2):
@@ -101,6 +99,26 @@ def test_families_of_one_template_are_told_apart(spark, monkeypatch, texts_in_pa
     assert {r.doc_id: r.keep_id for r in found} == {i: i - i % 2 for i in range(120)}
 
 
+def test_a_crowded_bucket_is_not_compared_pair_by_pair(spark):
+    """20,000 texts of one bucket share 60 of 100 shingles; two pairs share 95 and 85, the second is too far apart."""
+    shared = np.arange(60)
+
+    def bag(owner, other=0, common=0):
+        own = np.array([mixed_from(other, i) if i < common else mixed_from(owner, i) for i in range(40)])
+        return np.sort(np.concatenate([shared, own]).astype("<u4")).tobytes()
+
+    def mixed_from(owner, i):
+        return (owner * 40 + i) * 2654435761 % 2**32
+
+    texts = [(i, bag(i)) for i in range(1, 20_000)] + [(20_001, bag(20_001, 5, 35)), (20_002, bag(20_002, 6, 25))]
+    bags = spark.createDataFrame(texts, "id long, bag binary")
+    met = bags.select(F.lit(1).alias("bucket"), "id", F.lit(len(texts)).alias("n"))
+    groups = spark.createDataFrame([], "id long, root long")
+    pairs = written(near_copies.remaining_pairs(met, groups, bags, 0.8), "pairs")
+    assert pairs.count() < 2000
+    assert [(r.a, r.b) for r in near_copies.alike(pairs, bags, 0.8).collect()] == [(5, 20_001)]
+
+
 def test_signatures_estimate_weighted_similarity():
     a = np.array([0] * 60 + [1] * 60), np.array([*range(60), *range(20, 80)], np.uint64), np.array([1, 2, 3, 9] * 30)
     x, y = dict(zip(a[1][:60], a[2][:60], strict=True)), dict(zip(a[1][60:], a[2][60:], strict=True))

@@ -6,7 +6,7 @@ so on. A shingle of weight w uses the points below w, so two texts see the same
 the smaller of their weights. The earliest point in each place of the signature agrees with a
 probability that is the weighted Jaccard similarity. Signatures are cut into bands; texts
 that agree in a band are compared exactly, shingle by shingle: first with one text of their
-bucket, then with all texts of the bucket that this has not brought into their group.
+bucket, then texts that met there and are still in different groups if they share a rare shingle.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 32, 8
 PLACES = BANDS * ROWS
 KEY_BITS = 44  # of a shingle's hash; the rest of 64 bits numbers the texts of a batch
-BLOCK_TEXTS, BLOCK_SHINGLES = 400, 150_000  # of a part of a bucket; a task compares two parts
+COUNTERS = 1 << 20  # of shingles, to tell rare ones from common ones
 SIGNED = "doc_id long, a long, b long, text_key binary, bands array<long>"
 
 
@@ -146,7 +146,7 @@ def candidate_links(texts: DataFrame, met: DataFrame) -> DataFrame:
     In every bucket of a band, the member that shares most with others is compared with each
     of the rest; texts that vary one original find it there. Texts in crowded buckets meet
     again in buckets of two bands, where only closer texts gather. The number of pairs grows with
-    the number of texts, not with its square. ``remaining_links`` finds what this leaves.
+    the number of texts, not with its square. ``remaining_pairs`` finds what this leaves.
     """
     weights = met.groupBy("id").agg(F.sum("n").alias("weight"), F.max("n").alias("largest"))
     weights = written(weights, "near-copy-weights")
@@ -156,57 +156,72 @@ def candidate_links(texts: DataFrame, met: DataFrame) -> DataFrame:
     return _links(met.select("bucket", "id").join(weights.select("id", "weight"), "id")).unionAll(_links(closer)).distinct()
 
 
-def _links_of_parts(frame: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links that join the groups of alike texts, one of part ``low`` and one of part ``high`` of a bucket."""
-    ids, part = frame["id"].to_numpy(), frame["part"].to_numpy()
-    group = np.unique(frame["group"], return_inverse=True)[1]
-    bags = [np.frombuffer(x, "<u4") for x in frame["bag"]]
-    size = np.array([len(x) for x in bags])
-    right = np.flatnonzero(part == frame["high"].iloc[0])
-    links = []
-    if len(right):
-        shingles, owner = np.concatenate([bags[i] for i in right]), np.repeat(right, size[right])
-        order = np.argsort(shingles)
-        shingles, owner = shingles[order], owner[order]
-        for i in np.flatnonzero(part == frame["low"].iloc[0]):
-            start = np.searchsorted(shingles, bags[i])
-            count = np.searchsorted(shingles, bags[i], "right") - start
-            if np.count_nonzero(count) < least * size[i]:
-                continue  # too many of its shingles are in no other text
-            places = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
-            common = np.bincount(owner[places], minlength=len(ids))[right]
-            alike = common / np.maximum(1, size[right] + size[i] - common) >= least
-            for j in right[alike & (group[right] != group[i])]:
-                if group[j] != group[i]:
-                    links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
-                    group[group == group[j]] = group[i]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
-def remaining_links(met: DataFrame, groups: DataFrame, bags: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between alike texts that share a bucket of ``met`` but not a group of ``groups`` (id, root).
-
-    In each bucket, the texts outside its largest group are compared with all others of the
-    bucket. Both sides are cut into parts and each pair of parts is a task of its own, so a large
-    bucket spreads. Links that the others of the same task imply are left out.
+def shingle_counts(bags: DataFrame) -> np.ndarray:
+    """How many shingles of all ``bags`` fall into each of ``COUNTERS`` slots: a table of fixed size."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for frame in frames:
+            total += np.bincount(np.frombuffer(b"".join(frame["bag"]), "<u4") % COUNTERS, minlength=COUNTERS)
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+
+    counted = bags.select("bag").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"]
+    return counts
+
+
+def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
+    """(id, group, size, shingle, room): the rarest shingles of each of the ``bags`` (id, group, bag).
+
+    All texts order their shingles alike, by ``shingle_counts``. Two texts with a similarity of ``least`` have their
+    first common shingle among those returned, and ``room``, the shingles of a text from there on, is at
+    least what they must share. The counts only decide how many texts meet; any order finds all pairs.
     """
-    rows = met.filter("n > 2").select("bucket", "id").join(groups, "id", "left").withColumn("group", F.coalesce("root", "id"))
-    rows = written(rows.join(bags.select("id", (F.length("bag") / 4).alias("size")), "id").drop("root"), "near-copy-members")
-    sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    largest = F.max(F.struct("n", "size", "group")).alias("main")
-    buckets = sizes.groupBy("bucket").agg(largest, F.sum("n").alias("n"), F.sum("size").alias("size")).filter("n > main.n")
+    counts = shingle_counts(bags)
 
-    def parts(n, size):
-        return F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_SHINGLES, F.lit(1))).cast("int")
+    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            bags = [np.frombuffer(b, "<u4") for b in frame["bag"]]
+            size = np.array([len(b) for b in bags], np.int64)
+            taken = size - np.ceil(least * size - 1e-6).astype(np.int64) + 1
+            first = [b[np.lexsort((b, counts[b % COUNTERS]))][:n].astype(np.int64) for b, n in zip(bags, taken, strict=True)]
+            place = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
+            own = frame[["id", "group"]].assign(size=size).loc[np.repeat(frame.index, taken)]
+            yield own.assign(shingle=np.concatenate([np.empty(0, np.int64), *first]), room=own["size"] - place)
 
-    buckets = buckets.select("bucket", F.col("main.group").alias("main"), parts(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("others"), parts(F.col("main.n"), F.col("main.size")).alias("mains"))
-    rows, is_main = rows.join(buckets, "bucket"), F.col("group") == F.col("main")
-    part = F.when(is_main, F.col("others") + F.pmod(F.xxhash64("id"), "mains")).otherwise(F.pmod(F.xxhash64("id"), "others")).cast("int")
-    partners = F.sequence(F.lit(0), F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
-    rows = rows.select("bucket", "id", "group", part.alias("part"), F.explode(partners).alias("partner"))
-    rows = rows.select("bucket", F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high"), "id", "group", "part")
-    found = rows.join(bags, "id").groupBy("bucket", "low", "high").applyInPandas(lambda frame: _links_of_parts(frame, least), "a long, b long")
-    return found.distinct()
+    return bags.mapInPandas(choose, "id long, group long, size long, shingle long, room long")
+
+
+def remaining_pairs(met: DataFrame, groups: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) to compare of texts of different ``groups`` (id, root), among the texts that met others
+    outside their group in a bucket of ``met``.
+
+    Texts are compared only if they share a rare shingle and their sizes and its place still allow a similarity
+    of ``least``. Among the texts with a shingle, those outside its largest group are joined with all; texts
+    of one group never are, so a large group of copies costs no pairs.
+    """
+    rows = met.filter("n > 2").select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("group"))
+    rows = written(rows, "near-copy-members")
+    mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    texts = join_groups(rows, mixed.select("bucket"), "bucket", "inner").select("id", "group").distinct()
+    texts = written(texts.join(bags, "id"), "near-copy-rest")
+    rare = written(rare_shingles(texts, least), "rare-shingles")
+    sizes = rare.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    mains = sizes.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    met_again = written(join_groups(rare, mains.select("shingle", F.col("main.group").alias("main")), "shingle", "inner"), "shared-rare-shingles")
+    others = met_again.filter("group <> main")
+    x, y = others.alias("x"), met_again.alias("y")
+    shared = F.least("x.room", "y.room") >= F.lit(least / (1 + least)) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & shared)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def alike(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose ``bags`` (id, bag) have a similarity of ``least`` or more."""
+    pairs = pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("x")), "a").join(bags.select(F.col("id").alias("b"), F.col("bag").alias("y")), "b")
+    return pairs.select("a", "b", bag_similarity("x", "y").alias("similarity")).filter(F.col("similarity") >= least).select("a", "b")
 
 
 def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -237,11 +252,11 @@ def near_copies(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     again = docs.join(wanted.select("wanted_id").distinct(), F.coalesce("doc_id", F.lit(-1)) == F.col("wanted_id"), "left_semi")
     bags = again.select("text").mapInPandas(_shingle_sets, "text_key binary, bag binary").dropDuplicates(["text_key"])
     bags = written(bags.join(wanted.select("text_key", "id"), "text_key").select("id", "bag"), "shingle-bags")
-    pairs = links.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("x")), "a").join(bags.select(F.col("id").alias("b"), F.col("bag").alias("y")), "b")
-    alike = written(pairs.select("a", "b", bag_similarity("x", "y").alias("similarity")).filter(F.col("similarity") >= least).select("a", "b"), "links")
+    close = written(alike(links, bags, least), "links")
 
-    groups = components(alike)
-    more = written(remaining_links(met, groups, bags, least), "remaining-links")
+    groups = components(close)
+    pairs = written(remaining_pairs(met, groups, bags, least), "remaining-pairs")
+    more = written(alike(pairs, bags, least), "remaining-links")
     groups = components(groups.filter("id <> root").select(F.col("root").alias("a"), F.col("id").alias("b")).unionAll(more))
 
     group_of = texts.select("text_key", "id").join(groups, "id", "left")
