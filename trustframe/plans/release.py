@@ -65,6 +65,22 @@ def rule_expression(c: Column, dtype: T.DataType, method, argument, tag, keys: d
     return suppressed
 
 
+def disclosure(method, argument, tag) -> str:
+    """What a rule leaves of a column: ``clear``, ``disguised`` (masked, replaced or encrypted) or ``suppressed``."""
+    kind = (method or "").strip().lower()
+    if kind == "keep":
+        return "clear" if (argument or "").strip().lower() == "yes" else "suppressed"
+    if kind == "mask":
+        try:
+            apply_mask(F.lit(""), argument)
+        except ValueError:
+            return "suppressed"
+        return "disguised"
+    if kind == "replace":
+        return "suppressed" if fake_for_tag(F.lit(""), tag, "") is None else "disguised"
+    return "disguised" if kind == "encrypt" else "suppressed"
+
+
 def release_frame(df: DataFrame, rules: dict[str, tuple], keys: dict, salt: str) -> DataFrame:
     """Apply per-column rules (upper-case column name to (method, argument, tag)).
 

@@ -73,3 +73,43 @@ def pii_vault(spark: SparkSession, warehouse_dir: str, vault_dir: str | None = N
         except Exception:  # a failed table load is reported and the others go on
             status.append((t, vault, cols, 0, "failed"))
     return spark.createDataFrame(status, STATUS_SCHEMA)
+
+
+def row_changes(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """Each distinct row (as ``row``) that ``stored`` and ``source`` hold unequally often, with ``surplus``: by how
+    many times ``source`` has it more often. Both have the same columns; NULLs are equal."""
+    sides = [df.select(F.struct(*[col(c) for c in source.columns]).alias("row"), F.lit(n).alias("n")) for df, n in ((source, 1), (stored, -1))]
+    return sides[0].unionAll(sides[1]).groupBy("row").agg(F.sum("n").alias("surplus")).filter("surplus <> 0")
+
+
+def refresh_vault(spark: SparkSession, warehouse_dir: str, vault_dir: str) -> DataFrame:
+    """Make each table of the vault below ``vault_dir`` hold exactly what its source table holds now.
+
+    Missing rows are appended, parents before children. After that, tables with rows that their source
+    no longer has are written anew, children before parents. Changes are found by comparing the data, so a stopped run can
+    be repeated, and a second run changes nothing. Returns the rows kept, added and removed of each vault table; a row that
+    occurs several times counts each time.
+    """
+    catalog = read_catalog(spark, warehouse_dir)
+    levels = {r.table_name: r.load_level for r in load_levels(spark, catalog).collect()}
+    plan = {t: columns for t, columns in vault_plan(catalog, read_tags(spark, warehouse_dir)).items() if columns}
+    counts, outdated = [], []
+    for table in sorted(plan, key=lambda t: (levels.get(t) is None, levels.get(t) or 0, t)):
+        df = try_read_table(spark, warehouse_dir, table)
+        if df is None:
+            continue
+        source = df.select(*[col(resolve(df, c)).alias(c) for c in plan[table]])
+        path = f"{vault_dir.rstrip('/')}/PII_{table}"
+        stored = spark.read.schema(source.schema).parquet(path) if sinks.folders(spark, path) else source.limit(0)
+        changes = sinks.written(row_changes(stored, source), "vault-changes")
+        sums = [F.coalesce(F.sum(F.greatest(F.lit(sign) * F.col("surplus"), F.lit(0))), F.lit(0)) for sign in (1, -1)]
+        added, removed = changes.agg(*sums).first()
+        counts.append((f"PII_{table}", source.count() - added, added, removed))
+        if added:
+            new = changes.filter("surplus > 0").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "surplus")))
+            new.select("row.*").write.mode("append").parquet(path)
+        if removed:
+            outdated.append((path, source))
+    for path, source in reversed(outdated):
+        sinks.rewrite(spark, path, lambda _, s=source: s)
+    return spark.createDataFrame(counts, "vault_table string, rows_kept long, rows_added long, rows_removed long")
