@@ -1,5 +1,6 @@
 """Results of whole jobs on small warehouses made up for the test."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -46,6 +47,19 @@ def test_stream_continues_after_a_restart(spark, part_files, tmp_path_factory):
     assert jobs.streaming_exact_dedup(spark, part_files, **where).count() == before + added
 
 
+def test_repeated_lines_across_restarts(spark, tmp_path):
+    """Line 1 comes again in each delivery, line 2 once more as an exact copy, line 3 never."""
+    day = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    where = {"checkpoint_dir": f"{tmp_path}/progress", "output_dir": f"{tmp_path}/out"}
+    found = []
+    for rows in ([("A", 1, 1, day[0]), ("A", 2, 1, day[0]), ("A", 2, 1, day[0])], [("A", 1, 3, day[2]), ("A", 3, 1, day[1])], [("A", 1, 2, day[1]), ("A", 1, 2, day[1])]):
+        new = spark.createDataFrame(rows, "salesordernumber string, salesorderlinenumber smallint, revisionnumber smallint, loaded_at timestamp_ntz")
+        new.write.mode("append").parquet(f"{tmp_path}/fact_reseller_sales.parquet")
+        found.append(sorted(tuple(r) for r in jobs.streaming_duplicate_lines(spark, str(tmp_path), **where).collect()))
+    twice = ("A", 2, 2, 1, [1], day[0], day[0])
+    assert found == [[twice], [("A", 1, 2, 0, [1, 3], day[0], day[2]), twice], [("A", 1, 4, 1, [1, 2, 3], day[0], day[2]), twice]]
+
+
 def test_verdicts_are_boolean(spark, sf01):
     split = dict(checks.good_bad_split(spark, sf01).dtypes)
     assert split["row_dq_status"] == "boolean"
@@ -113,7 +127,7 @@ def test_csv_with_lines_that_do_not_fit(spark, tmp_path):
     # a deliberately corrupted delivery, made up for the test
     (tmp_path / "in.csv").write_text("id,name\n1,a\nx,b\n3,\"\"\n")
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
-    table, bad = ingest.ingest_csv(spark, str(tmp_path / "in.csv"), schema, str(tmp_path / "out"))
+    table, bad, lines = ingest.ingest_csv(spark, str(tmp_path / "in.csv"), schema, str(tmp_path / "out"))
     assert sorted((r.ID, r.NAME) for r in table.collect()) == [(1, "a"), (3, None)]
-    assert [r[0] for r in bad.collect()] == ["x,b"]
+    assert [r[0] for r in bad.collect()] == ["x,b"] and lines == 1
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

@@ -6,8 +6,9 @@ sink that survives restarts without losing or repeating rows:
 
 * row-level jobs (quarantine, release, exact de-duplication) append to the file sink,
   whose own log makes each micro-batch commit exactly once;
-* aggregating jobs keep their state in the state store and rewrite their complete
-  result in ``foreachBatch``, which is idempotent when a batch is replayed.
+* aggregating jobs keep their state in the state store. Small results are rewritten in
+  full by ``foreachBatch``; of large ones each batch writes what it changed into a folder
+  of its own. Both are idempotent when a batch is replayed.
 
 Calling a job again with the same ``checkpoint_dir`` and ``output_dir`` resumes where
 it stopped. Each job returns its final output read back as a batch DataFrame.
@@ -80,6 +81,22 @@ def _rewrite_complete(df: DataFrame, ck: str, out: str) -> None:
     )
 
 
+def _write_changes(df: DataFrame, ck: str, out: str, keep: str) -> None:
+    """Write the groups that a batch changed, if they pass ``keep``, to ``<out>/batch=<number>``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.where(keep).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    (
+        df.writeStream.outputMode("update")
+        .option("checkpointLocation", ck)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
 def streaming_row_quarantine(
     spark: SparkSession, warehouse_dir: str, checkpoint_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -185,7 +202,8 @@ def streaming_duplicate_lines(
     seen and first and last load times, kept per line in the state store.
 
     Distinct deliveries of a line are counted through a SHA-256 of the whole row, so the
-    per-line state holds one short hash per distinct version, not the rows."""
+    per-line state holds one short hash per distinct version, not the rows. A batch writes only the
+    repeated lines that it brought; the latest state of a line is the one with most deliveries."""
     ck, out = _folders(spark, "stream_dup_lines", checkpoint_dir, output_dir)
     s = fact_stream(spark, warehouse_dir)
     son, sln = resolve(s, "SALESORDERNUMBER"), resolve(s, "SALESORDERLINENUMBER")
@@ -196,17 +214,19 @@ def streaming_duplicate_lines(
         F.min(col(resolve(s, "LOADED_AT"))).alias("first_loaded_at"),
         F.max(col(resolve(s, "LOADED_AT"))).alias("last_loaded_at"),
     )
-    _rewrite_complete(agg, ck, out)
-    res = spark.read.parquet(out).where(F.col("deliveries") > 1)
-    return res.select(
+    agg = agg.select(
         "salesordernumber",
         "salesorderlinenumber",
-        F.col("deliveries").cast("long"),
+        "deliveries",
         (F.col("deliveries") - F.size("versions")).cast("long").alias("exact_copies"),
         F.array_sort("revisions").alias("revisions"),
         "first_loaded_at",
         "last_loaded_at",
     )
+    _write_changes(agg, ck, out, "deliveries > 1")
+    lines = ["salesordernumber", "salesorderlinenumber"]
+    state = F.struct("deliveries", "exact_copies", "revisions", "first_loaded_at", "last_loaded_at")
+    return spark.read.parquet(out).groupBy(*lines).agg(F.max_by(state, "deliveries").alias("latest")).select(*lines, "latest.*")
 
 
 def streaming_null_totals(
