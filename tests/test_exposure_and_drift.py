@@ -146,3 +146,27 @@ def test_drift_equals_comparing_all_values(spark, joined):
     assert found.keys() == wanted.keys()
     for place, values in wanted.items():
         assert found[place] == pytest.approx(values, abs=1e-9), place
+
+
+def test_drift_writes_each_count_once(spark, monkeypatch):
+    """Not once more for the month that it is compared with."""
+    rows, write = {}, drift.sinks.written
+
+    def counted(df, name):
+        out = write(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(drift.sinks, "written", counted)
+    df = spark.range(600).selectExpr("CAST(add_months(date'2024-01-01', int(id % 3)) AS timestamp_ntz) AS at", "double(id) AS x")
+    assert [r.distance for r in drift.drift(df, "at").orderBy("load_month").collect()] == pytest.approx([1 / 200] * 2)
+    assert rows == {"load-values": 600, "loads": 3}
+
+
+def test_drift_tells_decimals_apart_that_are_one_double(spark):
+    """All of the later load is a ten-thousandth more."""
+    large = Decimal("900000000000000.0001")
+    rows = [(dt.datetime(2024, 1, 1), large)] * 2 + [(dt.datetime(2024, 2, 1), large + Decimal("0.0001"))] * 3
+    assert float(rows[0][1]) == float(rows[-1][1])
+    (found,) = drift.drift(spark.createDataFrame(rows, "at timestamp_ntz, price decimal(19,4)"), "at").collect()
+    assert found.distance == 1
