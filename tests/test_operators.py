@@ -2,9 +2,10 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from trustframe.operators import integrity
+from trustframe.operators import integrity, quantiles
 from trustframe.operators.flags import flag_repeated, with_group_size
 from trustframe.operators.quantiles import exact_quantiles, quantile_field
 from trustframe.operators.table_metrics import entity_counts, row_profile
@@ -139,3 +140,9 @@ def test_distinct_estimates_are_exact_for_few_values_and_close_for_many(spark):
     counts = {(r.table_name, r.column_name): r.approx_distinct for r in found}
     assert counts[("FEW", "T")] == 2 and counts[("MANY", "NONE")] == 0
     assert abs(counts[("MANY", "K")] / 200_000 - 1) < 0.05
+
+
+def test_exact_quantiles_of_few_different_values_need_no_sketch(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_measure", lambda *_: pytest.fail("looked for narrower ranges"))
+    (found,) = exact_quantiles(spark, [("T", spark.range(1000).selectExpr("id % 5 AS x"), ["x"])], (0.5,), 50).collect()
+    assert (found.nn, found.q_0_5) == (1000, 2.0)
